@@ -1,0 +1,71 @@
+"""Compare a Spark result with reference SQL run by DuckDB over the same tables."""
+
+from __future__ import annotations
+
+import datetime
+import decimal
+import math
+import os
+
+import duckdb
+
+TABLES = ["invoice_lines", "invoice_events", "event_messages", "product_costs",
+          "country_regions"]
+
+
+def data_dir(sf: str) -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
+
+
+def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = os.path.join(folder, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
+
+
+def _norm(v):
+    if isinstance(v, decimal.Decimal):
+        return float(v)
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x) for x in v.asDict(recursive=True).values())
+    return v
+
+
+def _key(row):
+    return tuple((x is None, str(type(x)), x if not isinstance(x, float) else round(x, 6))
+                 for x in row)
+
+
+def _close(a, b, rel=1e-9, abs_tol=1e-6):
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is None and b is None
+        if math.isnan(a) and math.isnan(b):
+            return True
+        return math.isclose(a, b, rel_tol=rel, abs_tol=abs_tol)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel, abs_tol) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same(spark_df, sql: str, folder: str, rel=1e-9, abs_tol=1e-6):
+    cols, expected = duckdb_rows(sql, folder)
+    got_cols = spark_df.columns
+    assert [c.lower() for c in got_cols] == [c.lower() for c in cols], (got_cols, cols)
+    got = sorted((tuple(_norm(v) for v in r) for r in spark_df.collect()), key=_key)
+    exp = sorted((tuple(_norm(v) for v in r) for r in expected), key=_key)
+    assert len(got) == len(exp), (len(got), len(exp))
+    for g, e in zip(got, exp):
+        assert _close(g, e, rel, abs_tol), (g, e)
