@@ -79,3 +79,52 @@ def price_outliers_low(events: DataFrame, limit: float = LOW_PRICE_LIMIT) -> Dat
 def preview(df: DataFrame, n: int = 20, order: list[str] | None = None) -> DataFrame:
     """The first ``n`` rows in a stated order (a deterministic sample for eyeballing)."""
     return (df.orderBy(*order) if order else df).limit(n)
+
+
+# Reference SQL (DuckDB) for the profiling reports over landed events.
+EVENT_ITEMS_SQL = """
+WITH items AS (
+  SELECT InvoiceNo, timezone('UTC', InvoiceDate) AS InvoiceDate, CustomerID, Country,
+         UNNEST(OrderList) AS it, generate_subscripts(OrderList, 1) AS ItemNo
+  FROM invoice_events)
+SELECT InvoiceNo, InvoiceDate, CustomerID, Country, CAST(ItemNo AS INTEGER) AS ItemNo,
+       it.StockCode AS StockCode, it.Description AS Description, it.Quantity AS Quantity, it.UnitPrice AS UnitPrice
+FROM items
+"""
+
+_NUMERIC = "regexp_matches(substr(upper(StockCode), 1, 5), '^ *[+-]?([0-9]+([.][0-9]*)?|[.][0-9]*) *$')"
+
+STOCK_CODE_PARTS_SQL = f"""
+WITH c AS (SELECT DISTINCT upper(it.StockCode) AS StockCode
+           FROM (SELECT UNNEST(OrderList) AS it FROM invoice_events) WHERE it.StockCode IS NOT NULL)
+SELECT StockCode,
+       CASE WHEN {_NUMERIC} THEN substr(StockCode, 1, 5) ELSE StockCode END AS ProductModel,
+       CASE WHEN {_NUMERIC} AND length(StockCode) > 5 THEN substr(StockCode, 6) END AS ProductVersion,
+       NOT {_NUMERIC} AND NOT starts_with(StockCode, 'DCGS') AND NOT starts_with(StockCode, 'GIFT') AS IsSpecial
+FROM c
+"""
+
+INVOICE_PREFIXES_SQL = """
+SELECT CASE WHEN length(InvoiceNo) > 6 THEN substr(InvoiceNo, 1, length(InvoiceNo) - 6) ELSE '' END AS Prefix,
+       count(*) AS Events, count(DISTINCT InvoiceNo) AS Invoices, min(InvoiceNo) AS SampleInvoiceNo
+FROM invoice_events GROUP BY 1
+"""
+
+ADJUSTMENT_LINES_SQL = EVENT_ITEMS_SQL + " WHERE starts_with(InvoiceNo, 'A')"
+
+NON_NUMERIC_CODES_SQL = f"""
+WITH i AS ({EVENT_ITEMS_SQL})
+SELECT lower(StockCode) AS Code, count(*) AS Lines, min(UnitPrice) AS MinPrice, max(UnitPrice) AS MaxPrice,
+       min(CASE WHEN lower(Description) = 'nan' THEN NULL ELSE Description END) AS SampleDescription
+FROM i WHERE UnitPrice <> 0 AND NOT {_NUMERIC} GROUP BY 1
+"""
+
+MODEL_VERSION_SPLIT_SQL = f"""
+WITH i AS ({EVENT_ITEMS_SQL})
+SELECT StockCode, substr(upper(StockCode), 1, 5) AS ProductModel,
+       CASE WHEN length(StockCode) > 5 THEN substr(upper(StockCode), 6) END AS ProductVersion, count(*) AS Lines
+FROM i WHERE UnitPrice <> 0 AND {_NUMERIC} GROUP BY 1
+"""
+
+PRICE_OUTLIERS_HIGH_SQL = EVENT_ITEMS_SQL + " WHERE it.UnitPrice > 10000"
+PRICE_OUTLIERS_LOW_SQL = EVENT_ITEMS_SQL + " WHERE it.UnitPrice < -10000"

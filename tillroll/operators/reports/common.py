@@ -133,3 +133,12 @@ def levels(grain: DataFrame, specs: list[tuple[int, list[str], list[Column]]],
         part = g.select(*cols, *agg_names)
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def sql_ratio(num: str, den: str, factor: int = 1, scale: int = 3) -> str:
+    """DuckDB text for round(factor * num / den, 2), half away from zero, in
+    scaled integers (num and den exact with at most ``scale`` decimals); NULL if den is 0."""
+    n = f"(CAST(({num}) * {10 ** scale} AS HUGEINT) * {factor})"
+    d = f"CAST(({den}) * {10 ** scale} AS HUGEINT)"
+    return (f"(CASE WHEN {d} = 0 OR {d} IS NULL THEN NULL ELSE CAST(sign({n}) * sign({d}) * "
+            f"((abs({n}) * 200 + abs({d})) // (2 * abs({d}))) AS DOUBLE) / 100 END)")

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import exact_ratio, money
 from tillroll.operators.warehouse import LEDGER_SQL
 from tillroll.operators.reports.common import (attach, day_spine, invoice_totals, levels,
-                                               month_index, month_spine, order_rows, top_k)
+                                               month_index, month_spine, order_rows,
+                                               sql_ratio, top_k)
 
 
 def sales_summary(ledger: DataFrame) -> DataFrame:
@@ -155,17 +156,15 @@ SALES_SUMMARY_SQL = LEDGER_SQL + r"""
 SELECT Country, Year, Month,
        CAST(round(sum(v), 2) AS DOUBLE) AS TotalRevenue,
        count(*) AS TotalOrders,
-       CAST(sign(sum(v)) * floor((abs(sum(v)) * 200 + count(*)) / (2 * count(*))) / 100 AS DOUBLE)
-         AS AverageOrderValue,
+       {ratio} AS AverageOrderValue,
        count(DISTINCT CustomerId) AS TotalCustomers
 FROM inv GROUP BY Country, Year, Month
-"""
+""".replace("{ratio}", sql_ratio("sum(v)", "count(*)"))
 
 SALES_KPIS_SQL = LEDGER_SQL + r"""
 , inv AS (SELECT InvoiceNo, CustomerId, sum(Amount) AS v FROM ledger WHERE OrderType = 'Order' GROUP BY ALL)
 SELECT CAST(round(coalesce(sum(v), 0), 2) AS DOUBLE) AS TotalRevenue, count(*) AS TotalOrders,
-       CAST(sign(sum(v)) * floor((abs(sum(v)) * 200 + count(*)) / (2 * count(*))) / 100 AS DOUBLE)
-         AS AverageOrderValue,
+       {ratio} AS AverageOrderValue,
        count(DISTINCT CustomerId) AS TotalCustomers
 FROM inv
-"""
+""".replace("{ratio}", sql_ratio("sum(v)", "count(*)"))

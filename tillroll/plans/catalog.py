@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import warehouse
-from tillroll.operators.reports import sales
+from tillroll.operators import profiling
+from tillroll.operators.reports import (baskets, customers, geography, products, returns, rfm,
+                                        sales, seasonality)
 from tillroll.plans import gold, silver
 from tillroll.session import run_dir
 from tillroll.sources.tables import read_table
@@ -35,3 +37,282 @@ def sales_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sales_summary_from_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.sales_summary(ledger_of(spark, tables_dir))
+
+
+# sales reports over the ledger
+
+
+def sales_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.sales_kpis(ledger_of(spark, tables_dir))
+
+
+def revenue_yoy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.revenue_yoy(ledger_of(spark, tables_dir))
+
+
+def revenue_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.revenue_trend(ledger_of(spark, tables_dir))
+
+
+def top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.top_products(ledger_of(spark, tables_dir))
+
+
+def revenue_mom(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.revenue_mom(ledger_of(spark, tables_dir))
+
+
+def sales_drilldown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.sales_drilldown(ledger_of(spark, tables_dir))
+
+
+def approx_sales_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.approx_sales_summary(ledger_of(spark, tables_dir))
+
+
+# customers reports over the ledger
+
+
+def customer_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.customer_kpis(ledger_of(spark, tables_dir))
+
+
+def new_vs_returning(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.new_vs_returning(ledger_of(spark, tables_dir))
+
+
+def customer_lifetime_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.customer_lifetime_value(ledger_of(spark, tables_dir))
+
+
+def customer_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.customer_funnel(ledger_of(spark, tables_dir))
+
+
+def customers_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.customers_by_country(ledger_of(spark, tables_dir))
+
+
+def purchase_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.purchase_heatmap(ledger_of(spark, tables_dir))
+
+
+def order_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.order_history(ledger_of(spark, tables_dir))
+
+
+# products reports over the ledger
+
+
+def product_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return products.product_performance(ledger_of(spark, tables_dir))
+
+
+def product_return_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return products.product_return_rate(ledger_of(spark, tables_dir))
+
+
+def product_pareto(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return products.product_pareto(ledger_of(spark, tables_dir))
+
+
+def low_price_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return products.low_price_lines(ledger_of(spark, tables_dir))
+
+
+def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return products.approx_price_quantiles(ledger_of(spark, tables_dir))
+
+
+# geography reports over the ledger
+
+
+def top_country_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return geography.top_country_share(ledger_of(spark, tables_dir))
+
+
+def country_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return geography.country_trend(ledger_of(spark, tables_dir))
+
+
+def geo_drilldown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return geography.geo_drilldown(ledger_of(spark, tables_dir))
+
+
+# returns reports over the ledger
+
+
+def return_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return returns.return_kpis(ledger_of(spark, tables_dir))
+
+
+def returns_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return returns.returns_trend(ledger_of(spark, tables_dir))
+
+
+def frequent_returners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return returns.frequent_returners(ledger_of(spark, tables_dir))
+
+
+def return_drilldown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return returns.return_drilldown(ledger_of(spark, tables_dir))
+
+
+def cancelled_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return returns.cancelled_invoices(ledger_of(spark, tables_dir))
+
+
+# baskets reports over the ledger
+
+
+def basket_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.basket_kpis(ledger_of(spark, tables_dir))
+
+
+def product_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.product_pairs(ledger_of(spark, tables_dir))
+
+
+def cross_sell(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.cross_sell(ledger_of(spark, tables_dir))
+
+
+def frequent_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.frequent_itemsets(ledger_of(spark, tables_dir))
+
+
+def pair_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.pair_transactions(ledger_of(spark, tables_dir))
+
+
+# seasonality reports over the ledger
+
+
+def revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return seasonality.revenue_forecast(ledger_of(spark, tables_dir))
+
+
+def seasonality_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return seasonality.seasonality_index(ledger_of(spark, tables_dir))
+
+
+def demand_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return seasonality.demand_peaks(ledger_of(spark, tables_dir))
+
+
+def seasonal_decomposition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return seasonality.seasonal_decomposition(ledger_of(spark, tables_dir))
+
+
+def demand_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return seasonality.demand_heatmap(ledger_of(spark, tables_dir))
+
+
+def product_seasonality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return seasonality.product_seasonality(ledger_of(spark, tables_dir))
+
+
+def rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rfm.rfm_scores(ledger_of(spark, tables_dir))
+
+
+def rfm_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rfm.rfm_segments(rfm.rfm_scores(ledger_of(spark, tables_dir)))
+
+
+def rfm_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rfm.rfm_matrix(rfm.rfm_scores(ledger_of(spark, tables_dir)))
+
+
+def revenue_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
+    led = ledger_of(spark, tables_dir)
+    return returns.revenue_loss(led, rfm.rfm_scores(led))
+
+
+def country_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return geography.country_metrics(ledger_of(spark, tables_dir),
+                                     read_table(spark, tables_dir, "country_regions"))
+
+
+def product_drilldown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return products.product_drilldown(ledger_of(spark, tables_dir),
+                                      read_table(spark, tables_dir, "country_regions"))
+
+
+def current_product_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return products.current_product_costs(read_table(spark, tables_dir, "product_costs"))
+
+
+def product_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return products.product_margin(ledger_of(spark, tables_dir),
+                                   read_table(spark, tables_dir, "product_costs"))
+
+
+# Star tables and profiling over the landed events
+
+
+def ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ledger_of(spark, tables_dir)
+
+
+def dim_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return warehouse.dim_product(events(spark, tables_dir))
+
+
+def dim_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return warehouse.dim_customer(events(spark, tables_dir))
+
+
+def fact_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return warehouse.fact_order(events(spark, tables_dir))
+
+
+def fact_cancellation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return warehouse.fact_cancellation(events(spark, tables_dir))
+
+
+def fact_order_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return warehouse.fact_order_detail(events(spark, tables_dir))
+
+
+def integrity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build and write the star, then check it read back from storage."""
+    root = run_dir(spark, "integrity")
+    silver.build_silver_star(spark, events(spark, tables_dir), root)
+    return warehouse.integrity_report(silver.load_star(spark, root))
+
+
+def build_silver_star(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return silver.build_silver_star(spark, events(spark, tables_dir), run_dir(spark, "silver"))
+
+
+def event_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return warehouse.event_items(events(spark, tables_dir))
+
+
+def stock_code_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.stock_code_parts(events(spark, tables_dir))
+
+
+def invoice_prefixes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.invoice_prefixes(events(spark, tables_dir))
+
+
+def adjustment_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.adjustment_lines(events(spark, tables_dir))
+
+
+def non_numeric_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.non_numeric_codes(events(spark, tables_dir))
+
+
+def model_version_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.model_version_split(events(spark, tables_dir))
+
+
+def price_outliers_high(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.price_outliers_high(events(spark, tables_dir))
+
+
+def price_outliers_low(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.price_outliers_low(events(spark, tables_dir))
