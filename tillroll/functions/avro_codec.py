@@ -1,0 +1,122 @@
+"""Registry-framed Avro binary encoding of one invoice event.
+
+A framed message is a zero magic byte, a 4-byte big-endian schema id, then
+the Avro binary body. The writer schema is ``EVENT_AVRO_SCHEMA``. Used through
+Arrow-batched pandas UDFs where Spark's own Avro functions are not loaded.
+"""
+
+from __future__ import annotations
+
+import io
+import json
+import struct
+
+# Avro schema of an invoice event: only CustomerID and Description may be null.
+EVENT_AVRO_SCHEMA = json.dumps({
+    "type": "record", "name": "InvoiceEvent", "fields": [
+        {"name": "InvoiceNo", "type": "string"},
+        {"name": "InvoiceDate", "type": {"type": "long", "logicalType": "timestamp-millis"}},
+        {"name": "CustomerID", "type": ["null", "string"]},
+        {"name": "Country", "type": "string"},
+        {"name": "OrderList", "type": {"type": "array", "items": {
+            "type": "record", "name": "Item", "fields": [
+                {"name": "StockCode", "type": "string"},
+                {"name": "Description", "type": ["null", "string"]},
+                {"name": "Quantity", "type": "int"},
+                {"name": "UnitPrice", "type": "float"}]}}},
+    ]})
+
+MAGIC = 0
+
+
+def _long(out: io.BytesIO, n: int) -> None:
+    z = (n << 1) ^ (n >> 63)
+    while z & ~0x7F:
+        out.write(bytes([(z & 0x7F) | 0x80]))
+        z >>= 7
+    out.write(bytes([z]))
+
+
+def _string(out: io.BytesIO, s: str) -> None:
+    b = s.encode("utf-8")
+    _long(out, len(b))
+    out.write(b)
+
+
+def _optional(out: io.BytesIO, s: str | None) -> None:
+    if s is None:
+        _long(out, 0)
+    else:
+        _long(out, 1)
+        _string(out, s)
+
+
+def encode_event(schema_id: int, invoice_no: str, millis: int, customer: str | None,
+                 country: str, items: list[tuple]) -> bytes:
+    out = io.BytesIO()
+    out.write(struct.pack(">bI", MAGIC, schema_id))
+    _string(out, invoice_no)
+    _long(out, millis)
+    _optional(out, customer)
+    _string(out, country)
+    if items:
+        _long(out, len(items))
+        for code, desc, qty, price in items:
+            _string(out, code)
+            _optional(out, desc)
+            _long(out, qty)
+            out.write(struct.pack("<f", price))
+    _long(out, 0)
+    return out.getvalue()
+
+
+class _Reader:
+    def __init__(self, data: bytes):
+        self.data, self.pos = data, 0
+
+    def long(self) -> int:
+        shift = z = 0
+        while True:
+            b = self.data[self.pos]
+            self.pos += 1
+            z |= (b & 0x7F) << shift
+            shift += 7
+            if not b & 0x80:
+                return (z >> 1) ^ -(z & 1)
+
+    def string(self) -> str:
+        n = self.long()
+        s = self.data[self.pos:self.pos + n].decode("utf-8")
+        self.pos += n
+        return s
+
+    def optional(self) -> str | None:
+        return self.string() if self.long() == 1 else None
+
+    def float(self) -> float:
+        (v,) = struct.unpack_from("<f", self.data, self.pos)
+        self.pos += 4
+        return v
+
+
+def decode_event(message: bytes) -> tuple[int, dict]:
+    """(schema id, event dict with InvoiceDate in epoch milliseconds)."""
+    magic, schema_id = struct.unpack_from(">bI", message, 0)
+    if magic != MAGIC:
+        raise ValueError("not a registry-framed message")
+    r = _Reader(message)
+    r.pos = 5
+    event = {"InvoiceNo": r.string(), "InvoiceDate": r.long(), "CustomerID": r.optional(),
+             "Country": r.string()}
+    items = []
+    count = r.long()
+    while count != 0:
+        if count < 0:
+            r.long()
+            count = -count
+        for _ in range(count):
+            items.append({"StockCode": r.string(), "Description": r.optional(),
+                          "Quantity": r.long(), "UnitPrice": r.float()})
+        count = r.long()
+    event["OrderList"] = items
+    return schema_id, event

@@ -146,3 +146,49 @@ def merge_invoice_runs(events: DataFrame) -> DataFrame:
         F.flatten(F.transform("runs", lambda r: F.coalesce(
             r["OrderList"], F.array().cast(distinct.schema["OrderList"].dataType)))).alias("OrderList"),
         "EventCount")
+
+
+# Reference SQL (DuckDB) for typing, assembly and runs over the raw export.
+VALID_LINES_SQL = r"""
+WITH t AS (
+  SELECT *,
+    CASE WHEN regexp_matches(Quantity, '^-?[0-9]+$') THEN TRY_CAST(Quantity AS INTEGER) END AS q,
+    CASE WHEN regexp_matches(InvoiceDate, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$')
+         THEN try_strptime(InvoiceDate, '%Y-%m-%d %H:%M:%S') END AS d,
+    CASE WHEN regexp_matches(UnitPrice, '^-?[0-9]+([.][0-9]{1,3})?$') THEN TRY_CAST(UnitPrice AS DECIMAL(12,3)) END AS p
+  FROM invoice_lines)
+SELECT InvoiceNo, StockCode, Description, q AS Quantity, d AS InvoiceDate, p AS UnitPrice, CustomerID, Country, LineNo
+FROM t WHERE q IS NOT NULL AND d IS NOT NULL AND p IS NOT NULL
+"""
+
+ASSEMBLED_EVENTS_SQL = f"""
+WITH v AS ({VALID_LINES_SQL})
+, h AS (SELECT InvoiceNo, InvoiceDate, CustomerID, Country FROM (
+          SELECT *, row_number() OVER (PARTITION BY InvoiceNo
+                                       ORDER BY InvoiceDate, LineNo, CustomerID NULLS FIRST, Country NULLS FIRST) AS rn
+          FROM v) WHERE rn = 1)
+, l AS (SELECT InvoiceNo,
+               list({{'StockCode': StockCode, 'Description': Description, 'Quantity': Quantity,
+                      'UnitPrice': CAST(UnitPrice AS FLOAT)}}
+                    ORDER BY InvoiceDate, LineNo, StockCode NULLS FIRST, Description NULLS FIRST, Quantity, UnitPrice)
+                 AS OrderList
+        FROM v GROUP BY 1)
+SELECT h.InvoiceNo, h.InvoiceDate, h.CustomerID, h.Country, l.OrderList FROM h JOIN l USING (InvoiceNo)
+"""
+
+INVOICE_RUNS_SQL = f"""
+WITH v AS ({VALID_LINES_SQL})
+, pairs AS (SELECT InvoiceDate, InvoiceNo, count(*) AS Lines FROM v GROUP BY 1, 2)
+, o AS (SELECT *, lag(InvoiceNo) OVER (ORDER BY InvoiceDate, InvoiceNo) AS prev FROM pairs)
+, s AS (SELECT *, sum(CASE WHEN prev IS NOT DISTINCT FROM InvoiceNo THEN 0 ELSE 1 END)
+                    OVER (PARTITION BY InvoiceNo ORDER BY InvoiceDate ROWS UNBOUNDED PRECEDING) AS RunNo FROM o)
+SELECT InvoiceNo, CAST(RunNo AS INTEGER) AS RunNo, min(InvoiceDate) AS RunStart, max(InvoiceDate) AS RunEnd,
+       CAST(sum(Lines) AS BIGINT) AS Lines
+FROM s GROUP BY 1, 2
+"""
+
+BRONZE_RANGE_SQL = """
+SELECT InvoiceNo, timezone('UTC', InvoiceDate) AS InvoiceDate, CustomerID, Country, OrderList
+FROM invoice_events
+WHERE InvoiceDate >= TIMESTAMPTZ '2024-11-01 00:00:00+00' AND InvoiceDate < TIMESTAMPTZ '2025-02-01 00:00:00+00'
+"""

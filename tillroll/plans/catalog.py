@@ -9,14 +9,18 @@ shared folder (``spark.checkpoint.dir``) and return what they read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.operators import warehouse
-from tillroll.operators import profiling
+from tillroll.operators import ingest, profiling
 from tillroll.operators.reports import (baskets, customers, geography, products, returns, rfm,
                                         sales, seasonality)
 from tillroll.plans import gold, silver
+from tillroll.plans import ingest as ingest_jobs
 from tillroll.session import run_dir
-from tillroll.sources.tables import read_table
+from tillroll.sources import messages
+from tillroll.sources.storage import write_bronze
+from tillroll.sources.tables import read_table, scan_lines, table_path
 
 
 def events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -316,3 +320,74 @@ def price_outliers_high(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def price_outliers_low(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.price_outliers_low(events(spark, tables_dir))
+
+
+# Ingest jobs
+
+
+def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scan_lines(spark, table_path(tables_dir, "invoice_lines"))
+
+
+def validate_invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed valid lines; rejects with their reason are written beside them."""
+    return ingest_jobs.type_and_quarantine(lines(spark, tables_dir),
+                                           f"{run_dir(spark, 'validate')}/rejects")
+
+
+def assemble_invoice_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.assemble_invoices(ingest.validate_lines(lines(spark, tables_dir)))
+
+
+def invoice_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.invoice_runs(ingest.validate_lines(lines(spark, tables_dir)))
+
+
+def merge_invoice_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.merge_invoice_runs(events(spark, tables_dir))
+
+
+def publish_invoice_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keyed, registry-framed Avro messages, one per assembled invoice event."""
+    return messages.publish_events(assemble_invoice_events(spark, tables_dir))
+
+
+def decode_event_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded topic records; malformed ones are written to a quarantine."""
+    records = read_table(spark, tables_dir, "event_messages")
+    return ingest_jobs.decode_and_quarantine(records, f"{run_dir(spark, 'decode')}/quarantine")
+
+
+def land_bronze_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest_jobs.land_bronze(spark, read_table(spark, tables_dir, "event_messages"),
+                                   run_dir(spark, "land"))
+
+
+def workbook_to_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest_jobs.workbook_to_bronze(spark, lines(spark, tables_dir), run_dir(spark, "workbook"))
+
+
+# Event-time range read over bronze (2024-11-01 inclusive to 2025-02-01 exclusive, UTC).
+RANGE_START = "2024-11-01 00:00:00"
+RANGE_END = "2025-02-01 00:00:00"
+
+
+def bronze_range_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the events as bronze partitioned by year, then read one time range."""
+    path = f"{run_dir(spark, 'bronze-range')}/bronze"
+    write_bronze(events(spark, tables_dir), path)
+    return ingest_jobs.bronze_range(spark, path, RANGE_START, RANGE_END)
+
+
+# Boundary between the existing star and the increment merged into it.
+INCREMENT_FROM = "2025-01-01 00:00:00"
+
+
+def upsert_star_increment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the star from events before the boundary, then merge the later ones."""
+    ev = events(spark, tables_dir)
+    cut = F.lit(INCREMENT_FROM).cast("timestamp")
+    before, after = ev.filter(F.col("InvoiceDate") < cut), ev.filter(F.col("InvoiceDate") >= cut)
+    root = run_dir(spark, "upsert")
+    silver.build_silver_star(spark, before, root)
+    return silver.upsert_star_increment(spark, root, before, after)
