@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import warehouse
-from tillroll.operators import ingest, profiling
+from tillroll.operators import ingest, models, profiling
 from tillroll.operators.reports import (baskets, customers, geography, products, returns, rfm,
                                         sales, seasonality)
 from tillroll.plans import gold, silver
 from tillroll.plans import ingest as ingest_jobs
+from tillroll.streaming import assembly, landing, summary
 from tillroll.session import run_dir
 from tillroll.sources import messages
 from tillroll.sources.storage import write_bronze
@@ -391,3 +392,42 @@ def upsert_star_increment(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_dir(spark, "upsert")
     silver.build_silver_star(spark, before, root)
     return silver.upsert_star_increment(spark, root, before, after)
+
+
+# Models
+
+
+def demand_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.demand_model(ledger_of(spark, tables_dir))
+
+
+def product_geo_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.product_geo_clusters(ledger_of(spark, tables_dir))
+
+
+# Streaming jobs, each replaying its input table as files for a file stream source
+
+
+def stream_land_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = run_dir(spark, "stream-land")
+    source = landing.stage_records(read_table(spark, tables_dir, "event_messages"), f"{root}/topic")
+    return landing.stream_land_bronze(spark, source, root)
+
+
+def stream_land_bronze_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = run_dir(spark, "stream-restart")
+    source = landing.stage_records(read_table(spark, tables_dir, "event_messages"), f"{root}/topic")
+    return landing.stream_land_bronze_restart(spark, source, root)
+
+
+def stream_assemble_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = run_dir(spark, "stream-assemble")
+    valid = ingest.validate_lines(lines(spark, tables_dir))
+    source = assembly.stage_lines(valid, f"{root}/lines")
+    return assembly.stream_assemble_invoices(spark, source, root)
+
+
+def stream_sales_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = run_dir(spark, "stream-summary")
+    source = summary.stage_events(events(spark, tables_dir), f"{root}/events")
+    return summary.stream_sales_summary(spark, source, root)
