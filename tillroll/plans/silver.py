@@ -62,13 +62,15 @@ def upsert_star_increment(spark: SparkSession, root: str, landed: DataFrame,
                                           "ProductVersion", "IsSpecial", "SourceSystem")
                              .agg(F.min("Description").alias("Description"))
                              .select(*star["dim_product"].columns))
-    merged["dim_customer"] = star["dim_customer"].unionByName(fresh["dim_customer"]).distinct()
+    merged["dim_customer"] = (star["dim_customer"].unionByName(fresh["dim_customer"]).distinct()
+                              .select(*star["dim_customer"].columns))
     for name in ("fact_order", "fact_cancellation"):
-        kept = star[name].join(touched, "InvoiceNo", "left_anti")
+        kept = star[name].join(touched, "InvoiceNo", "left_anti").select(*star[name].columns)
         merged[name] = kept.unionByName(fresh[name])
     touched_keys = fresh["fact_order"].select("DimOrderKey").unionByName(
         fresh["fact_cancellation"].select("DimOrderKey"))
-    kept_detail = star["fact_order_detail"].join(touched_keys, "DimOrderKey", "left_anti")
+    kept_detail = (star["fact_order_detail"].join(touched_keys, "DimOrderKey", "left_anti")
+                   .select(*star["fact_order_detail"].columns))
     merged["fact_order_detail"] = kept_detail.unionByName(fresh["fact_order_detail"])
 
     # The merged tables read the tables they replace; checkpoint them first so
