@@ -28,11 +28,6 @@ def distinct_events(events: DataFrame) -> DataFrame:
     return events.select(*EVENT_COLUMNS).dropDuplicates()
 
 
-def _star_events(events: DataFrame, distinct: bool = True) -> DataFrame:
-    ev = distinct_events(events) if distinct else events.select(*EVENT_COLUMNS)
-    return ev.filter(~rules.is_adjustment("InvoiceNo"))
-
-
 def event_items(events: DataFrame) -> DataFrame:
     """One row per OrderList element with the event header and a 1-based ItemNo."""
     return events.select(
@@ -45,44 +40,61 @@ def event_items(events: DataFrame) -> DataFrame:
     )
 
 
-def _priced_items(star_events: DataFrame) -> DataFrame:
-    return (star_events
-            .select("InvoiceNo", F.inline("OrderList"))
-            .filter(F.col("UnitPrice") != 0))
+def invoices(events: DataFrame) -> DataFrame:
+    """One row per order or cancellation invoice: its header ``h`` and its distinct events.
+
+    A single shuffle by InvoiceNo does the de-duplication and the header
+    choice together. Both aggregates are partial, so thousands of redelivered
+    copies of one event collapse inside each map task before the shuffle; a
+    row then holds only the invoice's distinct events. The header is the
+    earliest event, ties to the smallest (CustomerId, Country), NULL first.
+    """
+    ev = events.select(*EVENT_COLUMNS).filter(~rules.is_adjustment("InvoiceNo"))
+    return ev.groupBy("InvoiceNo").agg(
+        F.min(F.struct("InvoiceDate",
+                       rules.normalize_customer("CustomerID").alias("CustomerId"),
+                       "Country")).alias("h"),
+        F.collect_set(F.struct("InvoiceDate", "CustomerID", "Country", "OrderList")).alias("events"))
 
 
-def headers(events: DataFrame, cancellations: bool, distinct: bool = True) -> DataFrame:
-    """One header per invoice of a kind: its earliest event; ties go to the
-    smallest (CustomerId, Country), NULL first."""
+def _invoice_items(inv: DataFrame) -> DataFrame:
+    """Priced items of each distinct event, with the invoice header alongside."""
+    items = inv.select("InvoiceNo", "h", F.explode("events").alias("e")).select(
+        "InvoiceNo", "h", F.inline(F.col("e.OrderList")))
+    return items.filter(F.col("UnitPrice") != 0)
+
+
+def _headers(inv: DataFrame, cancellations: bool) -> DataFrame:
     kind = rules.is_cancellation("InvoiceNo") if cancellations else rules.is_order("InvoiceNo")
     namespace = "Cancellation" if cancellations else "Order"
-    ev = (_star_events(events, distinct)
-          .filter(kind)
-          .select("InvoiceNo", "InvoiceDate",
-                  rules.normalize_customer("CustomerID").alias("CustomerId"), "Country"))
-    first = (ev.groupBy("InvoiceNo")
-             .agg(F.min(F.struct("InvoiceDate", "CustomerId", "Country")).alias("h"))
-             .select("InvoiceNo", "h.*"))
-    return first.select(
+    return inv.filter(kind).select(
         rules.surrogate_key(namespace, "InvoiceNo").alias("DimOrderKey"),
-        "InvoiceNo", "InvoiceDate",
-        rules.surrogate_key("Customer", "CustomerId").alias("DimCustomerKey"),
-        "CustomerId", "Country",
+        "InvoiceNo", F.col("h.InvoiceDate").alias("InvoiceDate"),
+        rules.surrogate_key("Customer", F.col("h.CustomerId")).alias("DimCustomerKey"),
+        F.col("h.CustomerId").alias("CustomerId"), F.col("h.Country").alias("Country"),
         F.lit(rules.SOURCE_SYSTEM).alias("SourceSystem"),
     ).select(*HEADER_COLUMNS)
 
 
-def fact_order(events: DataFrame) -> DataFrame:
-    return headers(events, cancellations=False)
+def _order_key(invoice_no: Column | str = "InvoiceNo") -> Column:
+    return F.when(rules.is_cancellation(invoice_no), rules.surrogate_key("Cancellation", invoice_no)
+                  ).otherwise(rules.surrogate_key("Order", invoice_no))
 
 
-def fact_cancellation(events: DataFrame) -> DataFrame:
-    return headers(events, cancellations=True)
+def _details(inv: DataFrame) -> DataFrame:
+    code = F.upper("StockCode")
+    return _invoice_items(inv).select(
+        _order_key("InvoiceNo").alias("DimOrderKey"),
+        rules.surrogate_key("Product", code).alias("DimProductKey"),
+        F.col("Quantity").cast("int").alias("Quantity"),
+        rules.float_to_money("UnitPrice").alias("UnitPrice"),
+        rules.order_type("InvoiceNo").alias("OrderType"),
+        "InvoiceNo", code.alias("StockCode"),
+    )
 
 
-def dim_customer(events: DataFrame) -> DataFrame:
-    """One member per customer of orders and cancellations; blanks fold into 'Unknown'."""
-    ids = (_star_events(events, distinct=False)
+def _dim_customer(inv: DataFrame) -> DataFrame:
+    ids = (inv.select(F.explode("events.CustomerID").alias("CustomerID"))
            .select(rules.normalize_customer("CustomerID").alias("CustomerId"))
            .distinct())
     return ids.select(
@@ -91,15 +103,15 @@ def dim_customer(events: DataFrame) -> DataFrame:
     ).select(*DIM_CUSTOMER_COLUMNS)
 
 
-def dim_product(events: DataFrame) -> DataFrame:
-    """One member per upper-cased code among priced items of orders and cancellations,
-    with the smallest real description ('nan' counts as missing)."""
-    items = _priced_items(_star_events(events, distinct=False))
-    codes = (items
-             .select(F.upper("StockCode").alias("StockCode"),
-                     rules.missing_as_null(F.col("Description")).alias("Description"))
-             .groupBy("StockCode")
-             .agg(F.min("Description").alias("Description")))
+def _product_descriptions(items: DataFrame) -> DataFrame:
+    """Per upper-cased code, the smallest real description ('nan' counts as missing)."""
+    return (items.select(F.upper("StockCode").alias("StockCode"),
+                         rules.missing_as_null(F.col("Description")).alias("Description"))
+            .groupBy("StockCode").agg(F.min("Description").alias("Description")))
+
+
+def _dim_product(inv: DataFrame) -> DataFrame:
+    codes = _product_descriptions(_invoice_items(inv))
     parts = rules.stock_code_columns(F.col("StockCode"))
     return codes.select(
         rules.surrogate_key("Product", "StockCode").alias("DimProductKey"),
@@ -111,40 +123,53 @@ def dim_product(events: DataFrame) -> DataFrame:
     ).select(*DIM_PRODUCT_COLUMNS)
 
 
-def fact_order_detail(events: DataFrame, distinct: bool = True) -> DataFrame:
+def headers(events: DataFrame, cancellations: bool) -> DataFrame:
+    """One header per invoice of a kind, from its earliest event."""
+    return _headers(invoices(events), cancellations)
+
+
+def fact_order(events: DataFrame) -> DataFrame:
+    return headers(events, cancellations=False)
+
+
+def fact_cancellation(events: DataFrame) -> DataFrame:
+    return headers(events, cancellations=True)
+
+
+def dim_customer(events: DataFrame) -> DataFrame:
+    """One member per customer of orders and cancellations; blanks fold into 'Unknown'."""
+    return _dim_customer(invoices(events))
+
+
+def dim_product(events: DataFrame) -> DataFrame:
+    """One member per upper-cased code among priced items of orders and cancellations."""
+    return _dim_product(invoices(events))
+
+
+def fact_order_detail(events: DataFrame) -> DataFrame:
     """One row per priced item of each distinct order or cancellation event.
 
     InvoiceNo and the upper-cased StockCode ride along for checking; the
     written table keeps the five contract columns.
     """
-    items = _priced_items(_star_events(events, distinct))
-    code = F.upper("StockCode")
-    key_order = F.when(rules.is_cancellation("InvoiceNo"),
-                       rules.surrogate_key("Cancellation", "InvoiceNo")
-                       ).otherwise(rules.surrogate_key("Order", "InvoiceNo"))
-    return items.select(
-        key_order.alias("DimOrderKey"),
-        rules.surrogate_key("Product", code).alias("DimProductKey"),
-        F.col("Quantity").cast("int").alias("Quantity"),
-        rules.float_to_money("UnitPrice").alias("UnitPrice"),
-        rules.order_type("InvoiceNo").alias("OrderType"),
-        "InvoiceNo", code.alias("StockCode"),
-    )
+    return _details(invoices(events))
 
 
-def build_star(events: DataFrame) -> dict[str, DataFrame]:
-    """All five silver tables over one set of events."""
+def build_star(events: DataFrame, grouped: DataFrame | None = None) -> dict[str, DataFrame]:
+    """All five silver tables over one set of events (or their ``invoices`` grouping)."""
+    inv = grouped if grouped is not None else invoices(events)
     return {
-        "dim_product": dim_product(events),
-        "dim_customer": dim_customer(events),
-        "fact_order": fact_order(events),
-        "fact_cancellation": fact_cancellation(events),
-        "fact_order_detail": fact_order_detail(events).select(*DETAIL_COLUMNS),
+        "dim_product": _dim_product(inv),
+        "dim_customer": _dim_customer(inv),
+        "fact_order": _headers(inv, cancellations=False),
+        "fact_cancellation": _headers(inv, cancellations=True),
+        "fact_order_detail": _details(inv).select(*DETAIL_COLUMNS),
     }
 
 
 def ledger(star: dict[str, DataFrame]) -> DataFrame:
-    """Order and cancellation lines with header, customer and product attributes.
+    """Order and cancellation lines with header, customer and product attributes,
+    from the star tables.
 
     One row per detail row; Amount = Quantity x UnitPrice exactly (returns
     stay negative). Reports read these rows.
@@ -156,6 +181,10 @@ def ledger(star: dict[str, DataFrame]) -> DataFrame:
                                       "ProductModel", "IsSpecial")
     det = star["fact_order_detail"].select(*DETAIL_COLUMNS)
     rows = det.join(hdr, "DimOrderKey").join(prod, "DimProductKey")
+    return _ledger_columns(rows)
+
+
+def _ledger_columns(rows: DataFrame) -> DataFrame:
     return rows.select(
         "InvoiceNo", "OrderType", "InvoiceDate",
         F.year("InvoiceDate").alias("Year"), F.month("InvoiceDate").alias("Month"),
@@ -165,12 +194,40 @@ def ledger(star: dict[str, DataFrame]) -> DataFrame:
     ).select(*LEDGER_COLUMNS)
 
 
-def ledger_from_events(events: DataFrame) -> DataFrame:
-    return ledger(build_star(events))
+def _raw_priced_items(events: DataFrame) -> DataFrame:
+    """Priced items of order and cancellation events as landed (copies included)."""
+    return (events.filter(~rules.is_adjustment("InvoiceNo"))
+            .select(F.inline("OrderList")).filter(F.col("UnitPrice") != 0))
 
 
-def _duplicates(df: DataFrame, key: str) -> Column:
-    return df.groupBy(key).count().select(F.sum(F.col("count") - 1).alias("n"))
+def ledger_from_events(events: DataFrame) -> DataFrame:
+    """The same rows as ``ledger(build_star(events))`` with one shuffle of the events.
+
+    Items already carry their invoice header from the grouping. Product
+    descriptions come from a partial aggregate over a second scan of the
+    events (copies cannot change a minimum), and are attached with a left
+    join on a key unique on that side: every code has its row, so it equals
+    the inner join, and Catalyst drops the join when a report reads no
+    product column.
+    """
+    items = _invoice_items(invoices(events))
+    key = rules.surrogate_key("Product", F.upper("StockCode"))
+    descriptions = (_raw_priced_items(events)
+                    .groupBy(key.alias("DimProductKey"))
+                    .agg(F.min(rules.missing_as_null(F.col("Description"))).alias("Description")))
+    code = F.upper("StockCode")
+    rows = items.select(
+        key.alias("DimProductKey"),
+        "InvoiceNo", rules.order_type("InvoiceNo").alias("OrderType"),
+        F.col("h.InvoiceDate").alias("InvoiceDate"), F.col("h.Country").alias("Country"),
+        F.col("h.CustomerId").alias("CustomerId"), code.alias("StockCode"),
+        F.col("Quantity").cast("int").alias("Quantity"),
+        rules.float_to_money("UnitPrice").alias("UnitPrice"))
+    parts = rules.stock_code_columns(F.col("StockCode"))
+    rows = rows.select("*", parts["ProductModel"].alias("ProductModel"),
+                       parts["IsSpecial"].alias("IsSpecial"))
+    rows = rows.join(descriptions, "DimProductKey", "left")
+    return _ledger_columns(rows)
 
 
 def integrity_report(star: dict[str, DataFrame]) -> DataFrame:

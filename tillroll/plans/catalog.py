@@ -429,5 +429,5 @@ def stream_assemble_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_sales_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_dir(spark, "stream-summary")
-    source = summary.stage_events(events(spark, tables_dir), f"{root}/events")
+    source = summary.stage_events(events(spark, tables_dir), f"{root}/events", files=4)
     return summary.stream_sales_summary(spark, source, root)

@@ -23,11 +23,12 @@ def star_row_counts(spark: SparkSession, root: str) -> DataFrame:
 def build_silver_star(spark: SparkSession, events: DataFrame, root: str) -> DataFrame:
     """Rebuild and overwrite all five star tables from bronze events.
 
-    The distinct events are checkpointed once, so a single read of bronze
-    serves all five tables, and the lineage is cut before the writes.
+    The events grouped per invoice (one shuffle) are checkpointed once, so a
+    single read of bronze serves all five tables, and the lineage is cut
+    before the writes.
     """
-    distinct = warehouse.distinct_events(events).checkpoint()
-    star = warehouse.build_star(distinct)
+    grouped = warehouse.invoices(events).checkpoint()
+    star = warehouse.build_star(events, grouped)
     for name in STAR_TABLES:
         write_silver(star[name], root, name)
     return star_row_counts(spark, root)
@@ -53,7 +54,6 @@ def upsert_star_increment(spark: SparkSession, root: str, landed: DataFrame,
     events = (landed.select(*warehouse.EVENT_COLUMNS)
               .join(touched, "InvoiceNo", "left_semi")
               .unionByName(increment.select(*warehouse.EVENT_COLUMNS)))
-    events = warehouse.distinct_events(events)
     fresh = warehouse.build_star(events)
 
     merged: dict[str, DataFrame] = {}

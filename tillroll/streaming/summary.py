@@ -2,7 +2,7 @@
 
 Each micro-batch (``foreachBatch``):
 
-1. stores its events under ``store/batch=<id>`` (overwritten on a replay, so
+1. stores its events under ``store/batch=<id>/year=<y>`` (overwritten on a replay, so
    a restarted batch never lands twice; copies of events are removed when the
    store is read, since the star de-duplicates events);
 2. finds the (Country, Year, Month) groups it can change: the header groups
@@ -35,15 +35,17 @@ def _header_groups(events: DataFrame) -> DataFrame:
 
 def refresh_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
     store, table = f"{root}/store", f"{root}/summary"
-    batch = batch.select(*EVENT_COLUMNS)
-    batch.write.mode("overwrite").parquet(f"{store}/batch={batch_id}")
-    stored = spark.read.schema(EVENT_SCHEMA).parquet(store).select(*EVENT_COLUMNS, "batch")
-    touched = batch.select("InvoiceNo").distinct()
-    years = [r[0] for r in batch.select(F.year("InvoiceDate")).distinct().collect()]
+    batch = batch.select(*EVENT_COLUMNS).withColumn("year", F.year("InvoiceDate").cast("int"))
+    batch.write.mode("overwrite").partitionBy("year").parquet(f"{store}/batch={batch_id}")
+    years = [r[0] for r in spark.read.parquet(f"{store}/batch={batch_id}")
+             .select("year").distinct().collect()]
     if not years:
         return
     lo, hi = min(years) - 1, max(years) + 1
-    scope = stored.filter(F.year("InvoiceDate").between(lo, hi))
+    # The year partition filter prunes the store to the years a batch can affect.
+    scope = (spark.read.parquet(store).filter(F.col("year").between(lo, hi))
+             .select(*EVENT_COLUMNS, "batch"))
+    touched = batch.select("InvoiceNo").distinct()
     mine = scope.join(touched, "InvoiceNo", "left_semi")
     after = _header_groups(mine.drop("batch"))
     before = _header_groups(mine.filter(F.col("batch") != batch_id).drop("batch"))
