@@ -20,17 +20,19 @@ from tillroll.sources.storage import read_bronze, write_bronze
 def type_and_quarantine(raw: DataFrame, rejects_path: str) -> DataFrame:
     """Write rejected lines (raw text and reason) and return the valid typed lines.
 
-    The typed lines are checkpointed once so the rejects and the valid rows
-    come from the same single read of the export.
+    Typing is deterministic, so the rejects are written by one scan and the
+    valid rows come from another: two reads of the export cost less than
+    materialising a typed copy of all of it.
     """
-    typed = ingest.type_lines(ingest.conform_raw(raw)).checkpoint()
+    typed = ingest.type_lines(ingest.conform_raw(raw))
     ingest.rejected_lines(typed).write.mode("overwrite").parquet(rejects_path)
     return ingest.valid_lines(typed)
 
 
 def decode_and_quarantine(records: DataFrame, quarantine_path: str) -> DataFrame:
-    """Write malformed records with a reason; return the decoded well-formed ones."""
-    parsed = msg.parse_messages(records).checkpoint()
+    """Write malformed records with a reason; return the decoded well-formed ones
+    (a deterministic parse, run once per output rather than materialised)."""
+    parsed = msg.parse_messages(records)
     msg.quarantined(parsed).write.mode("overwrite").parquet(quarantine_path)
     return msg.decoded_events(parsed)
 
@@ -41,8 +43,10 @@ def land_bronze(spark: SparkSession, records: DataFrame, root: str) -> DataFrame
     Retries (same key and value) land once, malformed records go only to the
     quarantine, and late records land under their own event year.
     """
-    events = decode_and_quarantine(msg.distinct_records(records), f"{root}/quarantine")
-    write_bronze(events.select(*EVENT_COLUMNS), f"{root}/bronze")
+    parsed = msg.parse_messages(records)
+    msg.quarantined(parsed).write.mode("overwrite").parquet(f"{root}/quarantine")
+    good = parsed.filter(F.col("Reason").isNull()).dropDuplicates(["key", "value"])
+    write_bronze(msg.decoded_events(good).select(*EVENT_COLUMNS), f"{root}/bronze")
     return read_bronze(spark, f"{root}/bronze")
 
 
