@@ -43,10 +43,12 @@ def land_bronze(spark: SparkSession, records: DataFrame, root: str) -> DataFrame
     Retries (same key and value) land once, malformed records go only to the
     quarantine, and late records land under their own event year.
     """
-    parsed = msg.parse_messages(records)
-    msg.quarantined(parsed).write.mode("overwrite").parquet(f"{root}/quarantine")
-    good = parsed.filter(F.col("Reason").isNull()).dropDuplicates(["key", "value"])
-    write_bronze(msg.decoded_events(good).select(*EVENT_COLUMNS), f"{root}/bronze")
+    msg.quarantined(msg.parse_messages(records)).write.mode("overwrite").parquet(
+        f"{root}/quarantine")
+    # Retries are removed on the raw (key, value) text, before parsing, so the
+    # shuffle carries only the record columns.
+    events = msg.decoded_events(msg.parse_messages(msg.distinct_records(records)))
+    write_bronze(events.select(*EVENT_COLUMNS), f"{root}/bronze")
     return read_bronze(spark, f"{root}/bronze")
 
 

@@ -17,43 +17,45 @@ from pyspark.sql import types as T
 from tillroll.functions import avro_codec
 from tillroll.sources.schemas import EVENT_COLUMNS, ITEM_SCHEMA
 
+_CORRUPT = "_corrupt"
 _TYPED = T.StructType([
     T.StructField("InvoiceNo", T.StringType()),
     T.StructField("InvoiceDate", T.LongType()),
     T.StructField("CustomerID", T.StringType()),
     T.StructField("Country", T.StringType()),
     T.StructField("OrderList", T.ArrayType(ITEM_SCHEMA)),
+    T.StructField(_CORRUPT, T.StringType()),
 ])
-_RAW = T.MapType(T.StringType(), T.StringType())
-_RAW_ITEMS = T.ArrayType(T.MapType(T.StringType(), T.StringType()))
-_JSON_OPTIONS = {"mode": "PERMISSIVE"}
+# Permissive parsing keeps the fields that convert and puts the raw text in
+# the corrupt-record field whenever any value has the wrong JSON type (a
+# string or fraction where an integer belongs, an integer beyond 32 bits).
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
 
 DECODED_COLUMNS = EVENT_COLUMNS + ["partition", "offset", "timestamp"]
 QUARANTINE_COLUMNS = ["partition", "offset", "value", "Reason"]
 
 
-def _item_ok(typed: Column, raw: Column) -> Column:
-    return (typed.isNotNull() & raw.isNotNull() & typed["StockCode"].isNotNull()
-            & typed["Quantity"].isNotNull() & typed["UnitPrice"].isNotNull())
+def _bad_item(item: Column) -> Column:
+    return (item.isNull() | item["StockCode"].isNull() | item["Quantity"].isNull()
+            | item["UnitPrice"].isNull())
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
-    """Add the typed event fields and ``Reason`` (NULL for a well-formed record)."""
-    t = F.from_json("value", _TYPED, _JSON_OPTIONS)
-    raw = F.from_json("value", _RAW, _JSON_OPTIONS)
-    parsed = messages.select("*", t.alias("_t"), raw.alias("_r"))
-    raw_items = F.from_json(F.col("_r")["OrderList"], _RAW_ITEMS, _JSON_OPTIONS)
-    items = F.col("_t.OrderList")
-    items_ok = F.forall(
-        F.arrays_zip(items.alias("t"), F.coalesce(raw_items, F.array()).alias("r")),
-        lambda z: _item_ok(z["t"], z["r"]))
-    reason = (F.when(F.col("_r").isNull(), F.lit("unparseable JSON"))
-              .when(F.col("_t.InvoiceNo").isNull(), F.lit("missing InvoiceNo"))
-              .when(F.col("_t.Country").isNull(), F.lit("missing Country"))
-              .when(items.isNull(), F.lit("missing or malformed OrderList"))
-              .when(F.col("_t.InvoiceDate").isNull(), F.lit("InvoiceDate is not an integer"))
-              .when(F.size(raw_items) != F.size(items), F.lit("malformed OrderList"))
-              .when(~items_ok, F.lit("malformed item")))
+    """Add the typed event ``_t`` and ``Reason`` (NULL for a well-formed record).
+
+    One JSON parse per record: the typed fields plus the corrupt-record flag.
+    """
+    parsed = messages.select("*", F.from_json("value", _TYPED, _JSON_OPTIONS).alias("_t"))
+    t = F.col("_t")
+    nothing = (t["InvoiceNo"].isNull() & t["InvoiceDate"].isNull() & t["Country"].isNull()
+               & t["OrderList"].isNull())
+    reason = (F.when(t.isNull() | (t[_CORRUPT].isNotNull() & nothing), F.lit("unparseable JSON"))
+              .when(t[_CORRUPT].isNotNull(), F.lit("value of the wrong type"))
+              .when(t["InvoiceNo"].isNull(), F.lit("missing InvoiceNo"))
+              .when(t["Country"].isNull(), F.lit("missing Country"))
+              .when(t["OrderList"].isNull(), F.lit("missing OrderList"))
+              .when(t["InvoiceDate"].isNull(), F.lit("missing InvoiceDate"))
+              .when(F.exists(t["OrderList"], _bad_item), F.lit("malformed item")))
     return parsed.withColumn("Reason", reason)
 
 

@@ -54,10 +54,10 @@ def write_bronze(events: DataFrame, path: str, fmt: str = "parquet",
     ``fmt`` is ``parquet`` (column pruning, predicate pushdown) or ``avro``.
     """
     out = with_year(events.select(*EVENT_COLUMNS))
-    # Range-partitioning on (year, time) spreads a busy year over many tasks
-    # while keeping each task's files within few years.
-    writer = (out.repartitionByRange("year", "InvoiceDate").write.mode("overwrite")
-              .partitionBy("year")
+    # No repartition: each task writes its own rows per year, so a busy year is
+    # spread over all tasks and no extra shuffle or sampling pass is needed;
+    # maxRecordsPerFile bounds every file.
+    writer = (out.write.mode("overwrite").partitionBy("year")
               .option("maxRecordsPerFile", records_per_file))
     writer.format(AVRO if fmt == "avro" else fmt).save(path)
     return path
