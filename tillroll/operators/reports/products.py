@@ -83,7 +83,8 @@ def product_margin(ledger: DataFrame, costs: DataFrame, k: int = 10) -> DataFram
     """
     rows = (order_rows(ledger).groupBy("StockCode", "InvoiceDate")
             .agg(F.sum("Amount").alias("rev"), F.sum("Quantity").alias("units")))
-    iv = cost_intervals(costs)
+    # Cost intervals: a few changes per product code, bounded by the catalogue.
+    iv = F.broadcast(cost_intervals(costs))
     cond = ((rows.StockCode == iv.StockCode) & (rows.InvoiceDate >= iv.ValidFrom)
             & (iv.ValidTo.isNull() | (rows.InvoiceDate < iv.ValidTo)))
     costed = rows.join(iv, cond).select(rows.StockCode, "rev",
@@ -157,7 +158,9 @@ def low_price_lines(ledger: DataFrame, fraction: float = LOW_PRICE_FRACTION) ->
     """Order rows priced below ``fraction`` of their code's median, with the shortfall."""
     rows = order_rows(ledger)
     med = median_prices(rows)
-    j = rows.join(med, "StockCode")
+    # One median per product code (bounded by the catalogue): broadcasting it
+    # avoids shuffling the order rows by product, where a best seller is a hot key.
+    j = rows.join(F.broadcast(med), "StockCode")
     frac = F.lit(str(fraction)).cast("decimal(10,6)")
     hit = j.filter(F.col("UnitPrice") < frac * F.col("MedianPrice"))
     return hit.select("InvoiceNo", "StockCode", "Quantity",
