@@ -24,8 +24,14 @@ from tillroll.sources.storage import write_bronze
 from tillroll.sources.tables import read_table, scan_lines, table_path
 
 
+def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """An input table; calendar fields in every job are UTC, so the session is pinned to it."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    return read_table(spark, tables_dir, name)
+
+
 def events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "invoice_events")
+    return _table(spark, tables_dir, "invoice_events")
 
 
 def ledger_of(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -236,21 +242,21 @@ def revenue_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def country_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geography.country_metrics(ledger_of(spark, tables_dir),
-                                     read_table(spark, tables_dir, "country_regions"))
+                                     _table(spark, tables_dir, "country_regions"))
 
 
 def product_drilldown(spark: SparkSession, tables_dir: str) -> DataFrame:
     return products.product_drilldown(ledger_of(spark, tables_dir),
-                                      read_table(spark, tables_dir, "country_regions"))
+                                      _table(spark, tables_dir, "country_regions"))
 
 
 def current_product_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return products.current_product_costs(read_table(spark, tables_dir, "product_costs"))
+    return products.current_product_costs(_table(spark, tables_dir, "product_costs"))
 
 
 def product_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
     return products.product_margin(ledger_of(spark, tables_dir),
-                                   read_table(spark, tables_dir, "product_costs"))
+                                   _table(spark, tables_dir, "product_costs"))
 
 
 # Star tables and profiling over the landed events
@@ -327,6 +333,7 @@ def price_outliers_low(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return scan_lines(spark, table_path(tables_dir, "invoice_lines"))
 
 
@@ -355,12 +362,12 @@ def publish_invoice_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def decode_event_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded topic records; malformed ones are written to a quarantine."""
-    records = read_table(spark, tables_dir, "event_messages")
+    records = _table(spark, tables_dir, "event_messages")
     return ingest_jobs.decode_and_quarantine(records, f"{run_dir(spark, 'decode')}/quarantine")
 
 
 def land_bronze_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest_jobs.land_bronze(spark, read_table(spark, tables_dir, "event_messages"),
+    return ingest_jobs.land_bronze(spark, _table(spark, tables_dir, "event_messages"),
                                    run_dir(spark, "land"))
 
 
@@ -410,13 +417,13 @@ def product_geo_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_land_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_dir(spark, "stream-land")
-    source = landing.stage_records(read_table(spark, tables_dir, "event_messages"), f"{root}/topic")
+    source = landing.stage_records(_table(spark, tables_dir, "event_messages"), f"{root}/topic")
     return landing.stream_land_bronze(spark, source, root)
 
 
 def stream_land_bronze_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_dir(spark, "stream-restart")
-    source = landing.stage_records(read_table(spark, tables_dir, "event_messages"), f"{root}/topic")
+    source = landing.stage_records(_table(spark, tables_dir, "event_messages"), f"{root}/topic")
     return landing.stream_land_bronze_restart(spark, source, root)
 
 
