@@ -1,0 +1,45 @@
+"""The small named operators."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import functions as F
+
+from tillroll.operators import basics
+from tillroll.sources.schemas import EVENT_SCHEMA
+
+T0 = dt.datetime(2024, 1, 1)
+
+
+def _events(spark):
+    rows = [("1", T0, "7", "UK", [("A", None, 1, 1.0), ("B", "b", 2, 0.0)]),
+            ("C2", T0, None, "UK", [("A", "a", -1, 1.0)]),
+            ("A3", T0, None, "UK", [("X", None, 1, -11000.0)]),
+            ("4", T0, "8", "FR", [])]
+    return spark.createDataFrame(rows, EVENT_SCHEMA)
+
+
+def test_filters_and_explode(spark):
+    ev = _events(spark)
+    assert sorted(r.InvoiceNo for r in basics.drop_adjustments(ev).collect()) == ["1", "4", "C2"]
+    assert sorted(r.InvoiceNo for r in basics.keep_orders(ev).collect()) == ["1", "4"]
+    assert [r.InvoiceNo for r in basics.keep_cancellations(ev).collect()] == ["C2"]
+    items = basics.explode_lines(ev)
+    assert items.count() == 4
+    assert basics.drop_zero_price(items).count() == 3
+    assert basics.tag_source(items).select("SourceSystem").distinct().first()[0] == "Kafka"
+
+
+def test_dedupe_and_best_row(spark):
+    df = spark.createDataFrame([("a", None, 2), ("a", "x", 1), ("b", "y", 3)], "k string, d string, n int")
+    assert sorted(tuple(r) for r in basics.dedupe_by_key(df, ["k"]).collect()) == [("a", None, 2), ("b", "y", 3)]
+    best = basics.best_row(df, ["k"], [F.col("d").isNull()])
+    assert sorted(tuple(r) for r in best.collect()) == [("a", "x", 1), ("b", "y", 3)]
+
+
+def test_conform_and_order(spark):
+    ev = basics.conform(_events(spark).select("OrderList", "Country", "CustomerID", "InvoiceDate",
+                                              "InvoiceNo"), EVENT_SCHEMA)
+    assert ev.columns == EVENT_SCHEMA.fieldNames()
+    assert [r.InvoiceNo for r in basics.event_order(ev).collect()] == ["1", "4", "A3", "C2"]

@@ -1,0 +1,75 @@
+"""Small named operators the jobs are built from, for use on their own.
+
+Each is a ``DataFrame -> DataFrame`` step over invoice events or lines.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tillroll.functions import rules
+
+
+def drop_adjustments(df: DataFrame) -> DataFrame:
+    """Remove manual accounting adjustments (invoice numbers starting with 'A')."""
+    return df.filter(~rules.is_adjustment("InvoiceNo"))
+
+
+def keep_orders(df: DataFrame) -> DataFrame:
+    """Keep invoices that are neither adjustments nor cancellations."""
+    return df.filter(rules.is_order("InvoiceNo"))
+
+
+def keep_cancellations(df: DataFrame) -> DataFrame:
+    return df.filter(rules.is_cancellation("InvoiceNo"))
+
+
+def drop_zero_price(lines: DataFrame) -> DataFrame:
+    """Remove free lines; negative prices stay."""
+    return lines.filter(F.col("UnitPrice") != 0)
+
+
+def explode_lines(events: DataFrame) -> DataFrame:
+    """One row per item with the struct flattened; an empty list gives no row."""
+    return events.select("InvoiceNo", "InvoiceDate", "CustomerID", "Country", F.inline("OrderList"))
+
+
+def tag_source(df: DataFrame, source: str = rules.SOURCE_SYSTEM) -> DataFrame:
+    return df.withColumn("SourceSystem", F.lit(source))
+
+
+def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Select a table's columns in contract order with their contract types."""
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def dedupe_by_key(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Keep one row per key: the smallest by the remaining columns, so the
+    survivor is the same on every run (a partial aggregate, skew-safe)."""
+    rest = [c for c in df.columns if c not in keys]
+    if not rest:
+        return df.select(*keys).distinct()
+    return (df.groupBy(*keys).agg(F.min(F.struct(*rest)).alias("__row"))
+            .select(*keys, *[F.col(f"__row.{c}").alias(c) for c in rest]))
+
+
+def best_row(df: DataFrame, keys: list[str], preference: list[Column]) -> DataFrame:
+    """One row per key, the first by ``preference`` (ascending expressions, NULL first
+    unless the expression says otherwise), as a partial ``min`` aggregate."""
+    rest = [c for c in df.columns if c not in keys]
+    pref = F.struct(*[p.alias(f"__p{i}") for i, p in enumerate(preference)],
+                    *[F.col(c) for c in rest])
+    return (df.groupBy(*keys).agg(F.min(pref).alias("__row"))
+            .select(*keys, *[F.col(f"__row.{c}").alias(c) for c in rest]))
+
+
+def order_lines(fact_order: DataFrame, detail: DataFrame) -> DataFrame:
+    """Inner equi-join of order headers to detail rows; cancellation lines find no header."""
+    return fact_order.join(detail, "DimOrderKey", "inner")
+
+
+def event_order(df: DataFrame) -> DataFrame:
+    """Events ascending by InvoiceDate, then InvoiceNo (a range-partitioned global sort)."""
+    return df.orderBy("InvoiceDate", "InvoiceNo")

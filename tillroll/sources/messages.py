@@ -139,3 +139,17 @@ def read_published(messages: DataFrame) -> DataFrame:
     d = messages.select(_decode(F.col("value")).alias("e"))
     return d.select("e.InvoiceNo", F.timestamp_millis("e.millis").alias("InvoiceDate"),
                     "e.CustomerID", "e.Country", "e.OrderList")
+
+
+def kafka_records(spark, servers: str, topic: str, starting_offsets: str = "earliest",
+                  stream: bool = True) -> DataFrame:
+    """Topic records from Kafka with string key and value, ready for ``parse_messages``.
+
+    Needs Spark's Kafka connector on the classpath. For framed Avro values,
+    use ``read_published`` on the binary value instead of the JSON decoder.
+    """
+    reader = spark.readStream if stream else spark.read
+    df = (reader.format("kafka").option("kafka.bootstrap.servers", servers)
+          .option("subscribe", topic).option("startingOffsets", starting_offsets).load())
+    return df.select(F.col("key").cast("string"), F.col("value").cast("string"), "topic",
+                     "partition", "offset", "timestamp", "timestampType")
