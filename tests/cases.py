@@ -61,4 +61,5 @@ WITH_SQL = {
     "assemble_invoice_events": (catalog.assemble_invoice_events, ingest.ASSEMBLED_EVENTS_SQL),
     "invoice_runs": (catalog.invoice_runs, ingest.INVOICE_RUNS_SQL),
     "bronze_range_scan": (catalog.bronze_range_scan, ingest.BRONZE_RANGE_SQL),
+    "line_rejects": (catalog.line_rejects, ingest.REJECTED_LINES_SQL),
 }

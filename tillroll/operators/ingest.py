@@ -192,3 +192,16 @@ SELECT InvoiceNo, timezone('UTC', InvoiceDate) AS InvoiceDate, CustomerID, Count
 FROM invoice_events
 WHERE InvoiceDate >= TIMESTAMPTZ '2024-11-01 00:00:00+00' AND InvoiceDate < TIMESTAMPTZ '2025-02-01 00:00:00+00'
 """
+
+REJECTED_LINES_SQL = r"""
+WITH t AS (
+  SELECT *,
+    CASE WHEN regexp_matches(Quantity, '^-?[0-9]+$') THEN TRY_CAST(Quantity AS INTEGER) END AS q,
+    CASE WHEN regexp_matches(InvoiceDate, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$')
+         THEN try_strptime(InvoiceDate, '%Y-%m-%d %H:%M:%S') END AS d,
+    CASE WHEN regexp_matches(UnitPrice, '^-?[0-9]+([.][0-9]{1,3})?$') THEN TRY_CAST(UnitPrice AS DECIMAL(12,3)) END AS p
+  FROM invoice_lines)
+SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country, LineNo,
+       CASE WHEN q IS NULL THEN 'Quantity' WHEN d IS NULL THEN 'InvoiceDate' ELSE 'UnitPrice' END AS RejectReason
+FROM t WHERE q IS NULL OR d IS NULL OR p IS NULL
+"""

@@ -438,3 +438,16 @@ def stream_sales_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_dir(spark, "stream-summary")
     source = summary.stage_events(events(spark, tables_dir), f"{root}/events", files=4)
     return summary.stream_sales_summary(spark, source, root)
+
+
+# Quarantine reports
+
+
+def line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spreadsheet rows that fail typing, with their raw text and the first failing column."""
+    return ingest.rejected_lines(ingest.type_lines(ingest.conform_raw(lines(spark, tables_dir))))
+
+
+def message_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Malformed topic records with partition, offset, raw value and the reason."""
+    return messages.quarantined(messages.parse_messages(_table(spark, tables_dir, "event_messages")))
