@@ -135,17 +135,19 @@ def merge_invoice_runs(events: DataFrame) -> DataFrame:
     Copies count once; the header is the earliest event (ties to the smallest
     (CustomerID, Country), NULL first); items of the distinct events are
     concatenated in event-time order, each event keeping its own item order.
+    One shuffle by InvoiceNo does it all: the set of distinct events is built
+    by a partial aggregate, so redelivered copies collapse before the shuffle.
     """
-    distinct = events.select(*EVENT_COLUMNS).dropDuplicates()
-    grouped = distinct.groupBy("InvoiceNo").agg(
+    ev = events.select(*EVENT_COLUMNS)
+    grouped = ev.groupBy("InvoiceNo").agg(
         F.min(F.struct("InvoiceDate", "CustomerID", "Country")).alias("h"),
-        F.array_sort(F.collect_list(F.struct("InvoiceDate", "OrderList"))).alias("runs"),
-        F.count(F.lit(1)).cast("int").alias("EventCount"))
+        F.collect_set(F.struct("InvoiceDate", "CustomerID", "Country", "OrderList")).alias("runs"))
+    empty = F.array().cast(ev.schema["OrderList"].dataType)
     return grouped.select(
         "InvoiceNo", "h.InvoiceDate", "h.CustomerID", "h.Country",
-        F.flatten(F.transform("runs", lambda r: F.coalesce(
-            r["OrderList"], F.array().cast(distinct.schema["OrderList"].dataType)))).alias("OrderList"),
-        "EventCount")
+        F.flatten(F.transform(F.array_sort("runs"), lambda r: F.coalesce(r["OrderList"], empty))
+                  ).alias("OrderList"),
+        F.size("runs").cast("int").alias("EventCount"))
 
 
 # Reference SQL (DuckDB) for typing, assembly and runs over the raw export.

@@ -20,7 +20,27 @@ from tillroll.operators.reports.common import (attach, day_spine, invoice_totals
 
 def sales_summary(ledger: DataFrame) -> DataFrame:
     """Monthly sales per country: revenue, orders, average order value, customers."""
-    inv = invoice_totals(order_rows(ledger))
+    return _monthly_summary(invoice_totals(order_rows(ledger)))
+
+
+def sales_summary_from_star(star: dict[str, DataFrame]) -> DataFrame:
+    """The monthly summary straight from the silver star.
+
+    Detail rows are summed per order key first (a map-side partial
+    aggregate), so the join to the order headers pairs one row per invoice
+    on each side instead of every line. Cancellation details find no order
+    header, and invoices whose items were all free have no detail rows, so
+    neither counts.
+    """
+    det = star["fact_order_detail"].filter(F.col("OrderType") == "Order")
+    per_order = det.groupBy("DimOrderKey").agg(
+        F.sum(F.col("Quantity").cast("decimal(10,0)") * F.col("UnitPrice")).alias("Value"))
+    inv = star["fact_order"].join(per_order, "DimOrderKey").select(
+        "InvoiceNo", "InvoiceDate", "Country", "CustomerId", "Value")
+    return _monthly_summary(inv)
+
+
+def _monthly_summary(inv: DataFrame) -> DataFrame:
     g = (inv.groupBy("Country", F.year("InvoiceDate").alias("Year"),
                      F.month("InvoiceDate").alias("Month"))
          .agg(F.sum("Value").alias("rev"), F.count(F.lit(1)).alias("orders"),

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import warehouse
-from tillroll.operators.reports.sales import sales_summary
+from tillroll.operators.reports.sales import sales_summary_from_star
 from tillroll.plans.silver import load_star
 from tillroll.sources.storage import write_gold
 
@@ -13,6 +12,6 @@ from tillroll.sources.storage import write_gold
 def write_sales_summary(spark: SparkSession, root: str) -> DataFrame:
     """Read the star from silver, compute the monthly sales summary and write it
     as CSV (with header) to gold/sales/fact_sales_summary, overwriting."""
-    summary = sales_summary(warehouse.ledger(load_star(spark, root)))
+    summary = sales_summary_from_star(load_star(spark, root))
     write_gold(summary, root, "sales", "fact_sales_summary")
     return summary
