@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-import oracle
+import duckdb_check
 from cases import WITH_SQL
 
 
@@ -13,4 +13,4 @@ from cases import WITH_SQL
 def test_matches_reference_sql(spark, request, folder, name):
     tables = request.getfixturevalue(folder)
     query, sql = WITH_SQL[name]
-    oracle.assert_same(query(spark, tables), sql, tables)
+    duckdb_check.assert_same(query(spark, tables), sql, tables)

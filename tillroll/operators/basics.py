@@ -41,7 +41,7 @@ def tag_source(df: DataFrame, source: str = rules.SOURCE_SYSTEM) -> DataFrame:
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select a table's columns in contract order with their contract types."""
+    """Select a table's columns in schema order with their declared types."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 

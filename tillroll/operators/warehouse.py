@@ -150,7 +150,7 @@ def fact_order_detail(events: DataFrame) -> DataFrame:
     """One row per priced item of each distinct order or cancellation event.
 
     InvoiceNo and the upper-cased StockCode ride along for checking; the
-    written table keeps the five contract columns.
+    written table keeps its five columns.
     """
     return _details(invoices(events))
 

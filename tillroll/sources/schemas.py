@@ -1,4 +1,4 @@
-"""Table contracts: the Spark schemas of every layer."""
+"""Table schemas: the Spark schemas of every layer."""
 
 from __future__ import annotations
 
