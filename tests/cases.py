@@ -6,6 +6,7 @@ from tillroll.operators import ingest, profiling, warehouse
 from tillroll.operators.reports import (baskets, customers, geography, products, returns, rfm,
                                         sales, seasonality)
 from tillroll.plans import catalog
+from tillroll.sources import messages
 
 WITH_SQL = {
     "sales_summary": (catalog.sales_summary, sales.SALES_SUMMARY_SQL),
@@ -62,4 +63,9 @@ WITH_SQL = {
     "invoice_runs": (catalog.invoice_runs, ingest.INVOICE_RUNS_SQL),
     "bronze_range_scan": (catalog.bronze_range_scan, ingest.BRONZE_RANGE_SQL),
     "line_rejects": (catalog.line_rejects, ingest.REJECTED_LINES_SQL),
+    "decode_event_messages": (catalog.decode_event_messages, messages.DECODED_EVENTS_SQL),
+    "land_bronze_batch": (catalog.land_bronze_batch, messages.LANDED_EVENTS_SQL),
+    "build_silver_star": (catalog.build_silver_star, warehouse.STAR_ROW_COUNTS_SQL),
+    "upsert_star_increment": (catalog.upsert_star_increment, warehouse.STAR_ROW_COUNTS_SQL),
+    "integrity_report": (catalog.integrity_report, warehouse.INTEGRITY_REPORT_SQL),
 }

@@ -316,3 +316,27 @@ WITH ev AS (
 """
 
 LEDGER_ROWS_SQL = LEDGER_SQL + "SELECT * FROM ledger"
+
+# Reference SQL (DuckDB): row counts of the five star tables built from events.
+STAR_ROW_COUNTS_SQL = r"""
+WITH ev AS (SELECT DISTINCT * FROM invoice_events WHERE NOT starts_with(InvoiceNo, 'A'))
+, items AS (SELECT UNNEST(OrderList) AS it FROM ev)
+, raw_items AS (SELECT UNNEST(OrderList) AS it FROM invoice_events WHERE NOT starts_with(InvoiceNo, 'A'))
+SELECT 'dim_product' AS TableName,
+       (SELECT count(*) FROM (SELECT DISTINCT upper(it.StockCode) FROM raw_items WHERE it.UnitPrice <> 0)) AS Rows
+UNION ALL SELECT 'dim_customer', (SELECT count(*) FROM (SELECT DISTINCT
+       CASE WHEN CustomerID IS NULL OR regexp_matches(CustomerID, '^\s*$')
+                 OR lower(regexp_replace(CustomerID, '^\s+|\s+$', '', 'g')) = 'nan'
+            THEN 'Unknown' ELSE CustomerID END FROM ev))
+UNION ALL SELECT 'fact_order', (SELECT count(DISTINCT InvoiceNo) FROM ev WHERE NOT starts_with(InvoiceNo, 'C'))
+UNION ALL SELECT 'fact_cancellation', (SELECT count(DISTINCT InvoiceNo) FROM ev WHERE starts_with(InvoiceNo, 'C'))
+UNION ALL SELECT 'fact_order_detail', (SELECT count(*) FROM items WHERE it.UnitPrice <> 0)
+"""
+
+# With the star built as specified, every integrity check finds nothing.
+INTEGRITY_REPORT_SQL = """
+SELECT c AS "Check", CAST(0 AS BIGINT) AS Violations FROM (VALUES
+  ('detail_orphan_order'), ('detail_orphan_product'), ('header_orphan_customer'),
+  ('duplicate_product_key'), ('duplicate_customer_key'), ('duplicate_order_key'),
+  ('product_key_collision'), ('customer_key_collision'), ('order_key_collision')) t(c)
+"""

@@ -29,7 +29,9 @@ _TYPED = T.StructType([
 # Permissive parsing keeps the fields that convert and puts the raw text in
 # the corrupt-record field whenever any value has the wrong JSON type (a
 # string or fraction where an integer belongs, an integer beyond 32 bits).
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+# Strict JSON: no single quotes, no NaN or Infinity tokens.
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT,
+                 "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 DECODED_COLUMNS = EVENT_COLUMNS + ["partition", "offset", "timestamp"]
 QUARANTINE_COLUMNS = ["partition", "offset", "value", "Reason"]
@@ -153,3 +155,40 @@ def kafka_records(spark, servers: str, topic: str, starting_offsets: str = "earl
           .option("subscribe", topic).option("startingOffsets", starting_offsets).load())
     return df.select(F.col("key").cast("string"), F.col("value").cast("string"), "topic",
                      "partition", "offset", "timestamp", "timestampType")
+
+
+# Reference SQL (DuckDB) for decoding: the same validity rules written with
+# DuckDB's JSON functions.
+DECODED_EVENTS_SQL = r"""
+WITH c AS (
+  SELECT *,
+    json_valid(value) AND json_type(value) = 'OBJECT'
+    AND coalesce(json_type(value, '$.InvoiceNo'), 'NULL') <> 'NULL'
+    AND coalesce(json_type(value, '$.Country'), 'NULL') <> 'NULL'
+    AND json_type(value, '$.InvoiceDate') IN ('BIGINT', 'UBIGINT')
+    AND json_type(value, '$.OrderList') = 'ARRAY'
+    AND coalesce(list_bool_and(list_transform(json_extract(value, '$.OrderList[*]'), lambda x:
+          json_type(x) = 'OBJECT'
+          AND coalesce(json_type(x, '$.StockCode'), 'NULL') <> 'NULL'
+          AND json_type(x, '$.Quantity') IN ('BIGINT', 'UBIGINT')
+          AND TRY_CAST(json_extract_string(x, '$.Quantity') AS INTEGER) IS NOT NULL
+          AND json_type(x, '$.UnitPrice') IN ('BIGINT', 'UBIGINT', 'DOUBLE'))), true) AS ok
+  FROM event_messages)
+SELECT json_extract_string(value, '$.InvoiceNo') AS InvoiceNo,
+       epoch_ms(CAST(json_extract_string(value, '$.InvoiceDate') AS BIGINT)) AS InvoiceDate,
+       json_extract_string(value, '$.CustomerID') AS CustomerID,
+       json_extract_string(value, '$.Country') AS Country,
+       list_transform(json_extract(value, '$.OrderList[*]'), lambda x: {
+         'StockCode': json_extract_string(x, '$.StockCode'),
+         'Description': json_extract_string(x, '$.Description'),
+         'Quantity': CAST(json_extract_string(x, '$.Quantity') AS INTEGER),
+         'UnitPrice': CAST(json_extract_string(x, '$.UnitPrice') AS FLOAT)}) AS OrderList,
+       partition, "offset", timezone('UTC', "timestamp") AS "timestamp"
+FROM c WHERE ok
+"""
+
+LANDED_EVENTS_SQL = r"""
+WITH d AS (SELECT * FROM (""" + DECODED_EVENTS_SQL.replace(
+    "FROM event_messages)", "FROM (SELECT DISTINCT ON (key, value) * FROM event_messages))") + r"""))
+SELECT InvoiceNo, InvoiceDate, CustomerID, Country, OrderList, CAST(year(InvoiceDate) AS INTEGER) AS year FROM d
+"""
