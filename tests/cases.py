@@ -68,4 +68,10 @@ WITH_SQL = {
     "build_silver_star": (catalog.build_silver_star, warehouse.STAR_ROW_COUNTS_SQL),
     "upsert_star_increment": (catalog.upsert_star_increment, warehouse.STAR_ROW_COUNTS_SQL),
     "integrity_report": (catalog.integrity_report, warehouse.INTEGRITY_REPORT_SQL),
+    "revenue_yoy": (catalog.revenue_yoy, sales.REVENUE_YOY_SQL),
+    "revenue_mom": (catalog.revenue_mom, sales.REVENUE_MOM_SQL),
+    "top_products": (catalog.top_products, sales.TOP_PRODUCTS_SQL),
+    "sales_drilldown": (catalog.sales_drilldown, sales.SALES_DRILLDOWN_SQL),
+    "workbook_to_bronze": (catalog.workbook_to_bronze, ingest.WORKBOOK_BRONZE_SQL),
+    "merge_invoice_runs": (catalog.merge_invoice_runs, ingest.MERGED_INVOICES_SQL),
 }

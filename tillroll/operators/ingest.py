@@ -207,3 +207,20 @@ SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, Cust
        CASE WHEN q IS NULL THEN 'Quantity' WHEN d IS NULL THEN 'InvoiceDate' ELSE 'UnitPrice' END AS RejectReason
 FROM t WHERE q IS NULL OR d IS NULL OR p IS NULL
 """
+
+WORKBOOK_BRONZE_SQL = f"""
+SELECT *, CAST(year(InvoiceDate) AS INTEGER) AS year FROM ({ASSEMBLED_EVENTS_SQL})
+"""
+
+MERGED_INVOICES_SQL = """
+WITH ev AS (SELECT DISTINCT InvoiceNo, timezone('UTC', InvoiceDate) AS InvoiceDate, CustomerID, Country, OrderList
+            FROM invoice_events)
+, h AS (SELECT InvoiceNo, InvoiceDate, CustomerID, Country FROM (
+          SELECT *, row_number() OVER (PARTITION BY InvoiceNo
+                                       ORDER BY InvoiceDate, CustomerID NULLS FIRST, Country NULLS FIRST) AS rn
+          FROM ev) WHERE rn = 1)
+, l AS (SELECT InvoiceNo, flatten(list(OrderList ORDER BY InvoiceDate, CustomerID NULLS FIRST, Country NULLS FIRST))
+               AS OrderList, CAST(count(*) AS INTEGER) AS EventCount
+        FROM ev GROUP BY 1)
+SELECT h.InvoiceNo, h.InvoiceDate, h.CustomerID, h.Country, l.OrderList, l.EventCount FROM h JOIN l USING (InvoiceNo)
+"""

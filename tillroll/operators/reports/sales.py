@@ -188,3 +188,38 @@ SELECT CAST(round(coalesce(sum(v), 0), 2) AS DOUBLE) AS TotalRevenue, count(*) A
        count(DISTINCT CustomerId) AS TotalCustomers
 FROM inv
 """.replace("{ratio}", sql_ratio("sum(v)", "count(*)"))
+
+_PERIOD_SQL = LEDGER_SQL + """
+, per AS (SELECT {key} AS k, sum(Amount) AS rev FROM ledger WHERE OrderType = 'Order' GROUP BY 1)
+, spine AS (SELECT unnest(range(min(k), max(k) + 1)) AS k FROM per)
+, f AS (SELECT s.k, coalesce(p.rev, 0) AS rev FROM spine s LEFT JOIN per p USING (k))
+, l AS (SELECT k, rev, lag(rev) OVER (ORDER BY k) AS prev FROM f)
+SELECT {cols}, CAST(round(rev, 2) AS DOUBLE) AS Revenue, CAST(round(prev, 2) AS DOUBLE) AS PrevRevenue,
+       {ratio} AS {change}
+FROM l
+"""
+
+REVENUE_YOY_SQL = _PERIOD_SQL.format(
+    key="Year", cols="CAST(k AS INTEGER) AS Year", change="GrowthPct",
+    ratio=sql_ratio("rev - prev", "prev", 100))
+
+REVENUE_MOM_SQL = _PERIOD_SQL.format(
+    key="Year * 12 + Month - 1",
+    cols="CAST(floor(k / 12) AS INTEGER) AS Year, CAST(k % 12 + 1 AS INTEGER) AS Month",
+    change="ChangePct", ratio=sql_ratio("rev - prev", "prev", 100))
+
+TOP_PRODUCTS_SQL = LEDGER_SQL + """
+, p AS (SELECT StockCode, min(Description) AS Description, sum(Amount) AS rev, sum(Quantity) AS units
+        FROM ledger WHERE OrderType = 'Order' GROUP BY 1)
+, t AS (SELECT * FROM p ORDER BY rev DESC, StockCode LIMIT 10)
+SELECT CAST(row_number() OVER (ORDER BY rev DESC, StockCode) AS INTEGER) AS Rank, StockCode, Description,
+       CAST(round(rev, 2) AS DOUBLE) AS Revenue, CAST(units AS BIGINT) AS Units
+FROM t
+"""
+
+SALES_DRILLDOWN_SQL = LEDGER_SQL + """
+SELECT CAST(3 - grouping(Country) - grouping(CustomerId) - grouping(StockCode) AS INTEGER) AS Level,
+       Country, CustomerId, StockCode, CAST(round(sum(Amount), 2) AS DOUBLE) AS Revenue,
+       CAST(sum(Quantity) AS BIGINT) AS Units, count(DISTINCT InvoiceNo) AS Orders
+FROM ledger WHERE OrderType = 'Order' GROUP BY ROLLUP (Country, CustomerId, StockCode)
+"""
