@@ -40,38 +40,47 @@ def event_items(events: DataFrame) -> DataFrame:
     )
 
 
-def invoices(events: DataFrame) -> DataFrame:
-    """One row per order or cancellation invoice: its header ``h`` and its distinct events.
-
-    A single shuffle by InvoiceNo does the de-duplication and the header
-    choice together. Both aggregates are partial, so thousands of redelivered
-    copies of one event collapse inside each map task before the shuffle; a
-    row then holds only the invoice's distinct events. The header is the
-    earliest event, ties to the smallest (CustomerId, Country), NULL first.
+# Items of one invoice are spread over this many join partitions, so a single
+# huge invoice is handled by several tasks; each header is copied once per salt.
+HEADER_SALTS = 8
+
+
+def _star_events(events: DataFrame) -> DataFrame:
+    """Distinct order and cancellation events.
+
+    An exact de-duplication over all five fields, planned as a hash aggregate
+    with map-side combine: thousands of redelivered copies of one event
+    collapse inside each map task, and the distinct events of a very large
+    invoice still spread over many partitions.
     """
-    ev = events.select(*EVENT_COLUMNS).filter(~rules.is_adjustment("InvoiceNo"))
-    return ev.groupBy("InvoiceNo").agg(
-        F.min(F.struct("InvoiceDate",
-                       rules.normalize_customer("CustomerID").alias("CustomerId"),
-                       "Country")).alias("h"),
-        F.collect_set(F.struct("InvoiceDate", "CustomerID", "Country", "OrderList")).alias("events"))
+    return distinct_events(events.filter(~rules.is_adjustment("InvoiceNo")))
+
+
+def _header_rows(ev: DataFrame) -> DataFrame:
+    """One header per invoice: its earliest event, ties to the smallest
+    (CustomerId, Country), NULL first (a partial ``min`` aggregate)."""
+    return (ev.groupBy("InvoiceNo")
+            .agg(F.min(F.struct("InvoiceDate",
+                                rules.normalize_customer("CustomerID").alias("CustomerId"),
+                                "Country")).alias("h"))
+            .select("InvoiceNo", "h.*"))
 
 
-def _invoice_items(inv: DataFrame) -> DataFrame:
-    """Priced items of each distinct event, with the invoice header alongside."""
-    items = inv.select("InvoiceNo", "h", F.explode("events").alias("e")).select(
-        "InvoiceNo", "h", F.inline(F.col("e.OrderList")))
-    return items.filter(F.col("UnitPrice") != 0)
+def _priced_items(ev: DataFrame) -> DataFrame:
+    """Priced items of each event, with the event's time and the item position."""
+    items = ev.select("InvoiceNo", F.col("InvoiceDate").alias("EventDate"),
+                      F.posexplode("OrderList").alias("Pos", "item"))
+    return items.select("InvoiceNo", "EventDate", "Pos", "item.*").filter(F.col("UnitPrice") != 0)
 
 
-def _headers(inv: DataFrame, cancellations: bool) -> DataFrame:
+def _headers(ev: DataFrame, cancellations: bool) -> DataFrame:
     kind = rules.is_cancellation("InvoiceNo") if cancellations else rules.is_order("InvoiceNo")
     namespace = "Cancellation" if cancellations else "Order"
-    return inv.filter(kind).select(
+    return _header_rows(ev.filter(kind)).select(
         rules.surrogate_key(namespace, "InvoiceNo").alias("DimOrderKey"),
-        "InvoiceNo", F.col("h.InvoiceDate").alias("InvoiceDate"),
-        rules.surrogate_key("Customer", F.col("h.CustomerId")).alias("DimCustomerKey"),
-        F.col("h.CustomerId").alias("CustomerId"), F.col("h.Country").alias("Country"),
+        "InvoiceNo", "InvoiceDate",
+        rules.surrogate_key("Customer", "CustomerId").alias("DimCustomerKey"),
+        "CustomerId", "Country",
         F.lit(rules.SOURCE_SYSTEM).alias("SourceSystem"),
     ).select(*HEADER_COLUMNS)
 
@@ -81,9 +90,9 @@ def _order_key(invoice_no: Column | str = "InvoiceNo") -> Column:
                   ).otherwise(rules.surrogate_key("Order", invoice_no))
 
 
-def _details(inv: DataFrame) -> DataFrame:
+def _details(ev: DataFrame) -> DataFrame:
     code = F.upper("StockCode")
-    return _invoice_items(inv).select(
+    return _priced_items(ev).select(
         _order_key("InvoiceNo").alias("DimOrderKey"),
         rules.surrogate_key("Product", code).alias("DimProductKey"),
         F.col("Quantity").cast("int").alias("Quantity"),
@@ -93,8 +102,8 @@ def _details(inv: DataFrame) -> DataFrame:
     )
 
 
-def _dim_customer(inv: DataFrame) -> DataFrame:
-    ids = (inv.select(F.explode("events.CustomerID").alias("CustomerID"))
+def _dim_customer(events: DataFrame) -> DataFrame:
+    ids = (events.filter(~rules.is_adjustment("InvoiceNo"))
            .select(rules.normalize_customer("CustomerID").alias("CustomerId"))
            .distinct())
     return ids.select(
@@ -103,6 +112,13 @@ def _dim_customer(inv: DataFrame) -> DataFrame:
     ).select(*DIM_CUSTOMER_COLUMNS)
 
 
+def _raw_priced_items(events: DataFrame) -> DataFrame:
+    """Priced items of order and cancellation events as landed (copies included:
+    they cannot change a distinct set or a minimum)."""
+    return (events.filter(~rules.is_adjustment("InvoiceNo"))
+            .select(F.inline("OrderList")).filter(F.col("UnitPrice") != 0))
+
+
 def _product_descriptions(items: DataFrame) -> DataFrame:
     """Per upper-cased code, the smallest real description ('nan' counts as missing)."""
     return (items.select(F.upper("StockCode").alias("StockCode"),
@@ -110,8 +126,8 @@ def _product_descriptions(items: DataFrame) -> DataFrame:
             .groupBy("StockCode").agg(F.min("Description").alias("Description")))
 
 
-def _dim_product(inv: DataFrame) -> DataFrame:
-    codes = _product_descriptions(_invoice_items(inv))
+def _dim_product(events: DataFrame) -> DataFrame:
+    codes = _product_descriptions(_raw_priced_items(events))
     parts = rules.stock_code_columns(F.col("StockCode"))
     return codes.select(
         rules.surrogate_key("Product", "StockCode").alias("DimProductKey"),
@@ -125,7 +141,7 @@ def _dim_product(inv: DataFrame) -> DataFrame:
 
 def headers(events: DataFrame, cancellations: bool) -> DataFrame:
     """One header per invoice of a kind, from its earliest event."""
-    return _headers(invoices(events), cancellations)
+    return _headers(_star_events(events), cancellations)
 
 
 def fact_order(events: DataFrame) -> DataFrame:
@@ -138,12 +154,12 @@ def fact_cancellation(events: DataFrame) -> DataFrame:
 
 def dim_customer(events: DataFrame) -> DataFrame:
     """One member per customer of orders and cancellations; blanks fold into 'Unknown'."""
-    return _dim_customer(invoices(events))
+    return _dim_customer(events)
 
 
 def dim_product(events: DataFrame) -> DataFrame:
     """One member per upper-cased code among priced items of orders and cancellations."""
-    return _dim_product(invoices(events))
+    return _dim_product(events)
 
 
 def fact_order_detail(events: DataFrame) -> DataFrame:
@@ -152,21 +168,30 @@ def fact_order_detail(events: DataFrame) -> DataFrame:
     InvoiceNo and the upper-cased StockCode ride along for checking; the
     written table keeps its five columns.
     """
-    return _details(invoices(events))
+    return _details(_star_events(events))
+
 
+def build_star(events: DataFrame, distinct: DataFrame | None = None) -> dict[str, DataFrame]:
+    """All five silver tables over one set of events.
 
-def build_star(events: DataFrame, grouped: DataFrame | None = None) -> dict[str, DataFrame]:
-    """All five silver tables over one set of events (or their ``invoices`` grouping)."""
-    inv = grouped if grouped is not None else invoices(events)
+    ``distinct`` may pass the already de-duplicated order and cancellation
+    events (for example a checkpoint of ``star_events``). Details need no
+    header join: their keys are computed from the invoice number.
+    """
+    ev = distinct if distinct is not None else _star_events(events)
     return {
-        "dim_product": _dim_product(inv),
-        "dim_customer": _dim_customer(inv),
-        "fact_order": _headers(inv, cancellations=False),
-        "fact_cancellation": _headers(inv, cancellations=True),
-        "fact_order_detail": _details(inv).select(*DETAIL_COLUMNS),
+        "dim_product": _dim_product(events),
+        "dim_customer": _dim_customer(events),
+        "fact_order": _headers(ev, cancellations=False),
+        "fact_cancellation": _headers(ev, cancellations=True),
+        "fact_order_detail": _details(ev).select(*DETAIL_COLUMNS),
     }
 
 
+def star_events(events: DataFrame) -> DataFrame:
+    return _star_events(events)
+
+
 def ledger(star: dict[str, DataFrame]) -> DataFrame:
     """Order and cancellation lines with header, customer and product attributes,
     from the star tables.
@@ -194,33 +219,42 @@ def _ledger_columns(rows: DataFrame) -> DataFrame:
     ).select(*LEDGER_COLUMNS)
 
 
-def _raw_priced_items(events: DataFrame) -> DataFrame:
-    """Priced items of order and cancellation events as landed (copies included)."""
-    return (events.filter(~rules.is_adjustment("InvoiceNo"))
-            .select(F.inline("OrderList")).filter(F.col("UnitPrice") != 0))
+def attach_headers(items: DataFrame, hdr: DataFrame, salts: int = HEADER_SALTS) -> DataFrame:
+    """Join items to their invoice header, salted against very large invoices.
+
+    Each item gets a salt from its event time and position; each header is
+    copied once per salt. The join on (InvoiceNo, salt) then spreads one
+    invoice's items over ``salts`` partitions while every item still meets
+    exactly one copy of its header.
+    """
+    salt = F.pmod(F.xxhash64("InvoiceNo", "EventDate", "Pos"), F.lit(salts)).cast("int")
+    salted_items = items.withColumn("__salt", salt)
+    salted_hdr = hdr.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted_items.join(salted_hdr, ["InvoiceNo", "__salt"]).drop("__salt")
 
 
-def ledger_from_events(events: DataFrame) -> DataFrame:
-    """The same rows as ``ledger(build_star(events))`` with one shuffle of the events.
+def ledger_from_events(events: DataFrame, salts: int = HEADER_SALTS) -> DataFrame:
+    """The same rows as ``ledger(build_star(events))``, built without surrogate-key joins.
 
-    Items already carry their invoice header from the grouping. Product
-    descriptions come from a partial aggregate over a second scan of the
-    events (copies cannot change a minimum), and are attached with a left
-    join on a key unique on that side: every code has its row, so it equals
-    the inner join, and Catalyst drops the join when a report reads no
-    product column.
+    Distinct events give the headers (a partial aggregate) and the items; the
+    items meet their header in a salted join. Product descriptions come from
+    a partial aggregate over the landed items and are attached with a left
+    join on a key unique on that side, so Catalyst drops the join when a
+    report reads no product column.
     """
-    items = _invoice_items(invoices(events))
+    ev = _star_events(events)
+    hdr = _header_rows(ev)
+    items = _priced_items(ev)
     key = rules.surrogate_key("Product", F.upper("StockCode"))
     descriptions = (_raw_priced_items(events)
                     .groupBy(key.alias("DimProductKey"))
                     .agg(F.min(rules.missing_as_null(F.col("Description"))).alias("Description")))
+    joined = attach_headers(items, hdr, salts)
     code = F.upper("StockCode")
-    rows = items.select(
+    rows = joined.select(
         key.alias("DimProductKey"),
         "InvoiceNo", rules.order_type("InvoiceNo").alias("OrderType"),
-        F.col("h.InvoiceDate").alias("InvoiceDate"), F.col("h.Country").alias("Country"),
-        F.col("h.CustomerId").alias("CustomerId"), code.alias("StockCode"),
+        "InvoiceDate", "Country", "CustomerId", code.alias("StockCode"),
         F.col("Quantity").cast("int").alias("Quantity"),
         rules.float_to_money("UnitPrice").alias("UnitPrice"))
     parts = rules.stock_code_columns(F.col("StockCode"))

@@ -23,12 +23,12 @@ def star_row_counts(spark: SparkSession, root: str) -> DataFrame:
 def build_silver_star(spark: SparkSession, events: DataFrame, root: str) -> DataFrame:
     """Rebuild and overwrite all five star tables from bronze events.
 
-    The events grouped per invoice (one shuffle) are checkpointed once, so a
-    single read of bronze serves all five tables, and the lineage is cut
-    before the writes.
+    The distinct order and cancellation events (one shuffle) are
+    checkpointed once, so a single de-duplication serves the three facts, and
+    the lineage is cut before the writes.
     """
-    grouped = warehouse.invoices(events).checkpoint()
-    star = warehouse.build_star(events, grouped)
+    distinct = warehouse.star_events(events).checkpoint()
+    star = warehouse.build_star(events, distinct)
     for name in STAR_TABLES:
         write_silver(star[name], root, name)
     return star_row_counts(spark, root)
