@@ -6,7 +6,6 @@ import collections
 import datetime as dt
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from tillroll.operators import ingest

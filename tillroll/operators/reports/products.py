@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import exact_ratio, money, percent
-from tillroll.operators.reports.common import (CANCELLATION, ORDER, attach, levels,
+from tillroll.operators.reports.common import (ORDER, attach, levels,
                                                order_rows, ranked, sql_ratio, top_k)
 from tillroll.operators.reports.sales import product_totals
 from tillroll.operators.warehouse import LEDGER_SQL
