@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.rules import is_order, normalize_customer
 from tillroll.operators import warehouse
 from tillroll.operators.reports.sales import sales_summary
 from tillroll.sources.schemas import EVENT_COLUMNS, EVENT_SCHEMA, SALES_SUMMARY_COLUMNS
@@ -27,10 +28,13 @@ from tillroll.sources.schemas import EVENT_COLUMNS, EVENT_SCHEMA, SALES_SUMMARY_
 GROUP = ["Country", "Year", "Month"]
 
 
-def _header_groups(events: DataFrame) -> DataFrame:
-    hdr = warehouse.fact_order(events)
-    return hdr.select("InvoiceNo", "Country", F.year("InvoiceDate").cast("int").alias("Year"),
-                      F.month("InvoiceDate").cast("int").alias("Month"))
+def _header_struct() -> F.Column:
+    return F.struct("InvoiceDate", normalize_customer("CustomerID").alias("CustomerId"), "Country")
+
+
+def _group_of(h: F.Column) -> list[F.Column]:
+    return [h["Country"].alias("Country"), F.year(h["InvoiceDate"]).cast("int").alias("Year"),
+            F.month(h["InvoiceDate"]).cast("int").alias("Month")]
 
 
 def refresh_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
@@ -45,13 +49,20 @@ def refresh_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: st
     # The year partition filter prunes the store to the years a batch can affect.
     scope = (spark.read.parquet(store).filter(F.col("year").between(lo, hi))
              .select(*EVENT_COLUMNS, "batch"))
+    orders = scope.filter(is_order("InvoiceNo"))
     touched = batch.select("InvoiceNo").distinct()
-    mine = scope.join(touched, "InvoiceNo", "left_semi")
-    after = _header_groups(mine.drop("batch"))
-    before = _header_groups(mine.filter(F.col("batch") != batch_id).drop("batch"))
-    groups = after.select(*GROUP).unionByName(before.select(*GROUP)).distinct()
-    fresh = sales_summary(warehouse.ledger_from_events(scope.drop("batch")))
-    fresh = fresh.join(groups, GROUP, "inner")
+    # Header of each touched invoice with and without this batch, in one
+    # partial aggregate (copies cannot change a minimum).
+    heads = (orders.join(touched, "InvoiceNo", "left_semi").groupBy("InvoiceNo")
+             .agg(F.min(_header_struct()).alias("after"),
+                  F.min(F.when(F.col("batch") != batch_id, _header_struct())).alias("before")))
+    groups = (heads.select(*_group_of(F.col("after")))
+              .unionByName(heads.filter(F.col("before").isNotNull()).select(*_group_of(F.col("before"))))
+              .distinct())
+    # Order events alone determine the summary; the result is cut to the
+    # affected groups before it is written.
+    fresh = (sales_summary(warehouse.ledger_from_events(orders.drop("batch")))
+             .join(groups, GROUP, "inner"))
     markers = groups.join(fresh.select(*GROUP), GROUP, "left_anti").select(
         *GROUP, F.lit(0.0).alias("TotalRevenue"), F.lit(0).cast("long").alias("TotalOrders"),
         F.lit(None).cast("double").alias("AverageOrderValue"),
