@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
-from tillroll.operators import ingest
+from pyspark.sql import functions as F
+
+from tillroll.operators import ingest, warehouse
 from tillroll.operators.reports import sales
 from tillroll.plans import catalog
 from tillroll.plans import ingest as ingest_jobs
@@ -63,3 +66,29 @@ def test_bounded_retry_state_lands_the_same(spark, small_dir):
     source = landing.stage_records(records, f"{root}/topic")
     landing.run_to_end(landing.start_landing(spark, source, root, retry_horizon="3650 days"))
     assert _same(landing.read_bronze(spark, f"{root}/bronze"), batch)
+
+
+def _partition_files(root):
+    base = root.replace("file:", "") + "/summary"
+    return {os.path.dirname(f): os.path.basename(f) for f in glob.glob(f"{base}/*/*/*/*.parquet")}
+
+
+def test_summary_rewrites_only_touched_groups(spark, small_dir):
+    events = catalog.events(spark, small_dir)
+    root = run_dir(spark, "test-stream-touch")
+    source = summary.stage_events(events, f"{root}/events", files=2)
+    summary.stream_sales_summary(spark, source, root)
+    before = _partition_files(root)
+    # A made-up late event: a new order invoice in one existing group.
+    one = events.filter(F.col("InvoiceNo").rlike("^[0-9]")).orderBy("InvoiceNo").limit(1)
+    late = one.withColumn("InvoiceNo", F.lit("999999999")).withColumn(
+        "InvoiceDate", F.col("InvoiceDate") + F.expr("INTERVAL 1 SECOND"))
+    late.write.mode("append").parquet(source)
+    result = summary.stream_sales_summary(spark, source, root)
+    after = _partition_files(root)
+    changed = {d for d in after if before.get(d) != after[d]}
+    row = late.first()
+    group = f"Country={row.Country}/Year={row.InvoiceDate.year}/Month={row.InvoiceDate.month}"
+    assert len(changed) == 1 and next(iter(changed)).endswith(group)
+    expected = sales.sales_summary(warehouse.ledger_from_events(events.unionByName(late)))
+    assert _same(result, expected)
