@@ -8,6 +8,7 @@ a 64-bit hash; sets and sequences of words are compared through these hashes.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -118,6 +119,16 @@ def shingle_set(text: bytes, size: int) -> np.ndarray:
     return np.unique(windows(words, size))
 
 
+def portions(sizes: list[int], most: int) -> Iterator[slice]:
+    """Split a batch into runs of neighbours of about ``most`` in all, to bound memory."""
+    start = total = 0
+    for at, size in enumerate(sizes, 1):
+        total += size
+        if total >= most or at == len(sizes):
+            yield slice(start, at)
+            start, total = at, 0
+
+
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Positions start, start + 1, ... of each (start, length), one after the other."""
     ends = np.cumsum(lengths)

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.text import _SPACE, piece_hashes, ragged, stored, text_bytes
+from tillroll.llm.text import _SPACE, piece_hashes, portions, ragged, stored, text_bytes
 from tillroll.session import shared_dir
 from tillroll.sources.tables import read_table
 
@@ -33,6 +33,8 @@ END_ID = 1
 STRIDE = 256
 BLOCK_IDS = 1 << 20
 MAX_BITS = 16
+# Bytes of text or ids that a task works on at a time.
+PORTION = 4_000_000
 # Distinct pieces whose ids a task remembers before it starts anew.
 MEMORY = 2_000_000
 
@@ -68,19 +70,32 @@ class PieceEncoder:
     def whole(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
-    def _encode(self, pieces: list[str]) -> list[np.ndarray]:
-        """Ids of each piece; plain words are encoded many at a time and cut at word ends."""
-        out: list[np.ndarray | None] = [None] * len(pieces)
+    def _learn(self, keys: np.ndarray, pieces: list[str]) -> None:
+        """Remember the ids of new pieces; plain words are encoded many at a time."""
         words = [i for i, piece in enumerate(pieces) if piece.isalpha()]
+        alone = [i for i, piece in enumerate(pieces) if not piece.isalpha()]
+        order, parts, lengths = [], [], []
         for at in range(0, len(words), 64):
             some = words[at:at + 64]
             ids = self.whole(" ".join(pieces[i] for i in some))
             cuts = np.flatnonzero(self.ends[ids]) + 1
             if len(cuts) == len(some):
-                for i, found in zip(some, np.split(ids, cuts[:-1])):
-                    out[i] = found
-        return [self.whole(piece) if found is None else found
-                for piece, found in zip(pieces, out)]
+                order += some
+                parts.append(ids)
+                lengths.append(np.diff(cuts, prepend=0))
+            else:  # a letter whose lower case is not a letter alone splits its word
+                alone += some
+        for i in alone:
+            parts.append(self.whole(pieces[i]))
+            lengths.append([len(parts[-1])])
+        lengths = np.concatenate(lengths).astype(np.int64)
+        begins = len(self.ids) + np.cumsum(lengths) - lengths
+        keys = np.concatenate((self.keys, keys[order + alone]))
+        by_key = np.argsort(keys, kind="stable")
+        self.keys = keys[by_key]
+        self.starts = np.concatenate((self.starts, begins))[by_key]
+        self.lengths = np.concatenate((self.lengths, lengths))[by_key]
+        self.ids = np.concatenate((self.ids, *parts))
 
     def __call__(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts one after the other, number of ids of each text)."""
@@ -104,14 +119,7 @@ class PieceEncoder:
         if len(new):
             after = np.append(starts, len(data))
             pieces = [data[after[i]:after[i + 1]].tobytes().rstrip().decode() for i in new]
-            found = self._encode(pieces)
-            lengths = np.array([len(x) for x in found], np.int64)
-            begins = len(self.ids) + np.cumsum(lengths) - lengths
-            order = np.argsort(np.concatenate((self.keys, keys[~known])), kind="stable")
-            self.keys = np.concatenate((self.keys, keys[~known]))[order]
-            self.starts = np.concatenate((self.starts, begins))[order]
-            self.lengths = np.concatenate((self.lengths, lengths))[order]
-            self.ids = np.concatenate((self.ids, *found))
+            self._learn(keys[~known], pieces)
             at = np.searchsorted(self.keys, keys)
         at = at[place]
         ids = self.ids[ragged(self.starts[at], self.lengths[at])]
@@ -132,36 +140,38 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, id_col: str, text_col: st
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PieceEncoder(tokenizer_file)
         for batch in batches:
-            texts = text_bytes(batch.column(1))
-            if not texts:
-                continue
-            ids, sizes = encoder(texts)
-            ids = np.insert(ids, np.cumsum(sizes), END_ID).astype("<u4")
-            if len(encoder.ends) <= 1 << 16:
-                ids = ids.astype("<u2")
-            ends = np.cumsum(sizes + 1) * ids.itemsize
-            raw = ids.tobytes()
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([raw[a:b] for a, b in zip([0, *ends], ends)],
-                                           pa.binary()),
-                 pa.array(np.full(len(ends), ids.itemsize), pa.int32())], ["doc", "ids", "width"])
+            every = text_bytes(batch.column(1))
+            for part in portions([len(t) for t in every], PORTION):
+                ids, sizes = encoder(every[part])
+                ids = np.insert(ids, np.cumsum(sizes), END_ID).astype("<u4")
+                if len(encoder.ends) <= 1 << 16:
+                    ids = ids.astype("<u2")
+                ends = np.cumsum(sizes + 1) * ids.itemsize
+                raw = ids.tobytes()
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0)[part], pa.array([raw[a:b] for a, b in zip([0, *ends], ends)],
+                                                     pa.binary()),
+                     pa.array(np.full(len(ends), ids.itemsize), pa.int32())],
+                    ["doc", "ids", "width"])
 
     return docs.select(F.col(id_col).cast("bigint"), text_col).mapInArrow(
         encode, "doc bigint, ids binary, width int")
 
 
-def _ids(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    width = batch.column(2)[0].as_py()
-    parts = batch.column(1).to_pylist()
-    return (np.frombuffer(b"".join(parts), f"<u{width}"),
-            np.array([len(x) // width for x in parts], np.int64))
+def _ids(batch: pa.RecordBatch) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Portions of a batch: (their rows, ids one after the other, ids per document)."""
+    rows = batch.column(1).to_pylist()
+    for part in portions([len(x) for x in rows], PORTION):
+        width = batch.column(2)[part.start].as_py()
+        yield (part, np.frombuffer(b"".join(rows[part]), f"<u{width}"),
+               np.array([len(x) // width for x in rows[part]], np.int64))
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(0, np.int64)
     for batch in batches:
-        if batch.num_rows:
-            more = np.bincount(_ids(batch)[0], minlength=len(total))
+        for _, ids, _ in _ids(batch):
+            more = np.bincount(ids, minlength=len(total))
             more[:len(total)] += total
             total = more
     found = np.flatnonzero(total)
@@ -259,15 +269,18 @@ class Code:
         return out
 
 
-def _encoded(code: Code):
+def _encoded(code: Code, bounds: list[float]):
+    """Codes of documents, and the part of the identifier range that they belong to."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                ids, sizes = _ids(batch)
+            for part, ids, sizes in _ids(batch):
                 bits, offsets = code.encode(ids, sizes)
+                docs = batch.column(0)[part]
+                parts = np.searchsorted(bounds, docs.fill_null(-2**63).to_numpy(), side="left")
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(sizes), pa.array(offsets, pa.binary()),
-                     pa.array(bits, pa.binary())], ["doc", "size", "offsets", "bits"])
+                    [pa.array(parts, pa.int32()), docs, pa.array(sizes),
+                     pa.array(offsets, pa.binary()), pa.array(bits, pa.binary())],
+                    ["part", "doc", "size", "offsets", "bits"])
 
     return encode
 
@@ -289,7 +302,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           [c.split()[0] for c in BLOCK_SCHEMA.split(", ")])
 
     for batch in batches:
-        for doc, size, marks, code in zip(*(c.to_pylist() for c in batch.columns)):
+        for doc, size, marks, code in zip(*(c.to_pylist() for c in batch.columns[1:])):
             docs.append(doc)
             sizes.append(size)
             offsets.append((np.frombuffer(marks, "<u8") + np.uint64(8 * shift)).tobytes())
@@ -320,9 +333,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, id_col: s
     spark = docs.sparkSession
     spark.createDataFrame(list(zip(ids.tolist(), lengths.tolist())), "id bigint, length bigint") \
         .coalesce(1).write.parquet(f"{path}/codes")
-    (tokens.mapInArrow(_encoded(Code(ids, lengths)),
-                       "doc bigint, size bigint, offsets binary, bits binary")
-     .repartitionByRange("doc").sortWithinPartitions("doc").mapInArrow(_blocks, BLOCK_SCHEMA)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    bounds = tokens.approxQuantile("doc", [k / parts for k in range(1, parts)], 0.1 / parts)
+    (tokens.mapInArrow(_encoded(Code(ids, lengths), sorted(set(bounds))),
+                       "part int, doc bigint, size bigint, offsets binary, bits binary")
+     .repartitionById(parts, "part").sortWithinPartitions("doc").mapInArrow(_blocks, BLOCK_SCHEMA)
      .write.option("compression", "uncompressed").parquet(f"{path}/blocks"))
     return path
 
