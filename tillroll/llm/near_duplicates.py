@@ -11,7 +11,7 @@ A bucket of many candidates is never expanded into all its pairs. Its members ar
 compared with one pivot; those that link to it need no further comparison among
 themselves. By the triangle inequality of the Jaccard distance only members about
 as far from the pivot as the threshold can link to them as well, so just those are
-compared again, and the members left over go round with a new pivot.
+compared again. The members left over go round with more pivots, which soon are all of them.
 """
 
 from __future__ import annotations
@@ -34,8 +34,9 @@ SIMILARITY = 0.75
 BANDS, BAND_ROWS = 30, 4
 # Hashes per comparison step, and the miss probability that a pruned pair may have.
 BATCH, MISS = 20, 1e-6
-# Buckets of up to so many members are compared pair by pair, larger ones by pivots.
-SMALL_BUCKET = 8
+# Buckets of up to so many members are compared pair by pair, larger ones by pivots, of
+# which each round has so many times more.
+SMALL_BUCKET, PIVOT_GROWTH = 16, 16
 
 _SEEDS = np.random.default_rng(4).integers(1, 2**64, BANDS * BAND_ROWS, dtype=np.uint64) | 1
 
@@ -173,46 +174,58 @@ def _verified(pairs: DataFrame, marks: DataFrame, texts: DataFrame, similarity:
 def _links(members: DataFrame, marks: DataFrame, texts: DataFrame, similarity: float,
            miss: float) -> list[DataFrame]:
     """Links that connect every pair of similar documents sharing a bucket."""
-    far, links = 1 - similarity, []
+    far, links, pivots = 1 - similarity, [], 1
     check = lambda pairs: _verified(_sized(pairs, similarity), marks, texts, similarity, miss)
     while True:
-        buckets = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("doc").alias("pivot"))
-        rows = stored(members.join(buckets.filter("n > 1"), "bucket"), "members")
+        sizes = members.groupBy("bucket").agg(F.count("*").alias("n"))
+        rows = stored(members.join(sizes.filter("n > 1"), "bucket"), "members")
         if rows.isEmpty():
             break
         few, many = rows.filter(F.col("n") <= SMALL_BUCKET), rows.filter(F.col("n") > SMALL_BUCKET)
-        size = many.filter("doc = pivot").select("bucket", F.col("size").alias("size_a"))
-        near = many.filter("doc <> pivot").join(size, "bucket")
+        # The first member of each of so many random parts of a bucket is a pivot.
+        heads = (many.groupBy("bucket", F.pmod(F.xxhash64("doc"), F.lit(pivots)).alias("part"))
+                 .agg(F.min(F.struct("doc", "size")).alias("head"))
+                 .select("bucket", F.col("head.doc").alias("pivot"),
+                         F.col("head.size").alias("size_a")))
+        near = many.join(heads, "bucket").filter("doc <> pivot")
         found = check(
             few.select("bucket", F.col("doc").alias("a"), F.col("size").alias("size_a"))
             .join(few.select("bucket", F.col("doc").alias("b"), F.col("size").alias("size_b")),
                   "bucket").filter("a < b").drop("bucket")
-            .unionByName(near.select(F.col("pivot").alias("a"), "size_a", F.col("doc").alias("b"),
+            .unionByName(near.select(F.least("pivot", "doc").alias("a"), "size_a",
+                                     F.greatest("pivot", "doc").alias("b"),
                                      F.col("size").alias("size_b"))))
         links.append(found.filter("linked").select("a", "b"))
         if many.isEmpty():
             break
         # A pair that the set sizes ruled out has their ratio as its bound.
         bound = F.least("size", "size_a") / F.greatest("size", "size_a")
-        rest = stored(near.join(found.select(F.col("a").alias("pivot"), F.col("b").alias("doc"),
-                                             "most", "linked"), ["pivot", "doc"], "left")
-                      .select("bucket", "doc", "size", F.coalesce("linked", F.lit(False))
-                              .alias("linked"), (1 - F.coalesce("most", bound)).alias("away")),
-                      "distances")
-        members = rest.filter("NOT linked").select("bucket", "doc", "size")
+        rest = stored(
+            near.withColumns({"a": F.least("pivot", "doc"), "b": F.greatest("pivot", "doc")})
+            .join(found, ["a", "b"], "left")
+            .select("bucket", "pivot", "doc", "size", F.coalesce("linked", F.lit(False))
+                    .alias("linked"), (1 - F.coalesce("most", bound)).alias("away")), "distances")
         core = rest.filter("linked")
-        reach = core.groupBy("bucket").agg((F.max("away") + far).alias("reach"))
-        close = rest.filter("NOT linked").join(reach, "bucket").filter("away <= reach")
+        done = core.select("bucket", "doc").unionByName(
+            heads.select("bucket", F.col("pivot").alias("doc"))).distinct()
+        members = many.select("bucket", "doc", "size").join(done, ["bucket", "doc"], "left_anti")
+        pivots *= PIVOT_GROWTH
+        reach = core.groupBy("bucket", "pivot").agg((F.max("away") + far).alias("reach"))
+        close = stored(rest.join(done, ["bucket", "doc"], "left_anti")
+                       .join(reach, ["bucket", "pivot"]).filter("away <= reach"), "close")
+        if close.isEmpty():
+            continue
         # Most of these hang on the pivot's group already, through another bucket.
         groups = connected_components(_union(links))
         group = lambda name: groups.select(F.col("node").alias(name),
                                            F.col("component").alias(f"group_{name}"))
-        pairs = (close.select("bucket", F.col("doc").alias("a"), F.col("size").alias("size_a"),
-                              F.col("away").alias("away_a")).join(group("a"), "a", "left")
-                 .join(core.select("bucket", F.col("doc").alias("b"), F.col("size").alias("size_b"),
-                                   F.col("away").alias("away_b")).join(group("b"), "b"), "bucket")
-                 .filter(F.coalesce(F.col("group_a") != F.col("group_b"), F.lit(True))
-                         & (F.col("away_a") - F.col("away_b") <= far)))
+        apart = (close.select("bucket", "pivot", F.col("doc").alias("a"),
+                              F.col("size").alias("size_a"), F.col("away").alias("away_a"))
+                 .join(group("a"), "a", "left").join(group("pivot"), "pivot")
+                 .filter("group_a IS NULL OR group_a <> group_pivot"))
+        pairs = apart.join(core.select("bucket", "pivot", F.col("doc").alias("b"),
+                                       F.col("size").alias("size_b"), F.col("away").alias("away_b")),
+                           ["bucket", "pivot"]).filter(F.col("away_a") - F.col("away_b") <= far)
         links.append(check(pairs.select("a", "size_a", "b", "size_b")).filter("linked")
                      .select("a", "b"))
     return links
