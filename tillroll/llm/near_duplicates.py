@@ -215,19 +215,32 @@ def _links(members: DataFrame, marks: DataFrame, texts: DataFrame, similarity: f
                        .join(reach, ["bucket", "pivot"]).filter("away <= reach"), "close")
         if close.isEmpty():
             continue
-        # Most of these hang on the pivot's group already, through another bucket.
-        groups = connected_components(_union(links))
-        group = lambda name: groups.select(F.col("node").alias(name),
-                                           F.col("component").alias(f"group_{name}"))
-        apart = (close.select("bucket", "pivot", F.col("doc").alias("a"),
-                              F.col("size").alias("size_a"), F.col("away").alias("away_a"))
-                 .join(group("a"), "a", "left").join(group("pivot"), "pivot")
-                 .filter("group_a IS NULL OR group_a <> group_pivot"))
-        pairs = apart.join(core.select("bucket", "pivot", F.col("doc").alias("b"),
-                                       F.col("size").alias("size_b"), F.col("away").alias("away_b")),
-                           ["bucket", "pivot"]).filter(F.col("away_a") - F.col("away_b") <= far)
-        links.append(check(pairs.select("a", "size_a", "b", "size_b")).filter("linked")
-                     .select("a", "b"))
+        most = core.groupBy("bucket", "pivot").count().agg(F.max("count")).first()[0]
+        some = PIVOT_GROWTH
+        while True:
+            # Those that hang on the pivot's group by now, maybe through another bucket, are done.
+            groups = connected_components(_union(links))
+            group = lambda name: groups.select(F.col("node").alias(name),
+                                               F.col("component").alias(f"group_{name}"))
+            apart = stored(close.select("bucket", "pivot", F.col("doc").alias("a"),
+                                        F.col("size").alias("size_a"), F.col("away").alias("away_a"))
+                           .join(group("a"), "a", "left").join(group("pivot"), "pivot")
+                           .filter("group_a IS NULL OR group_a <> group_pivot"), "apart")
+            if apart.isEmpty():
+                break
+            # One linked member is enough, so the first tries take few of them, the last all.
+            linked = core.select("bucket", "pivot", F.struct(F.col("doc").alias("b"), F.col(
+                "size").alias("size_b"), F.col("away").alias("away_b")).alias("m"))
+            if some < most:
+                linked = linked.groupBy("bucket", "pivot", F.pmod(F.xxhash64("m.b"), F.lit(some))
+                                        .alias("part")).agg(F.min("m").alias("m"))
+            pairs = (apart.join(linked.select("bucket", "pivot", "m.*"), ["bucket", "pivot"])
+                     .filter(F.col("away_a") - F.col("away_b") <= far))
+            links.append(check(pairs.select("a", "size_a", "b", "size_b")).filter("linked")
+                         .select("a", "b"))
+            if some >= most:
+                break
+            some *= PIVOT_GROWTH
     return links
 
 
