@@ -59,15 +59,6 @@ def test_stream_summary_equals_batch(spark, odd_dir):
     assert _same(streamed, sales.sales_summary(catalog.ledger_of(spark, odd_dir)))
 
 
-def test_bounded_retry_state_lands_the_same(spark, small_dir):
-    records = _records(spark, small_dir)
-    batch = ingest_jobs.land_bronze(spark, records, run_dir(spark, "test-batch-land3"))
-    root = run_dir(spark, "test-stream-horizon")
-    source = landing.stage_records(records, f"{root}/topic")
-    landing.run_to_end(landing.start_landing(spark, source, root, retry_horizon="3650 days"))
-    assert _same(landing.read_bronze(spark, f"{root}/bronze"), batch)
-
-
 def _partition_files(root):
     base = root.replace("file:", "") + "/summary"
     return {os.path.dirname(f): os.path.basename(f) for f in glob.glob(f"{base}/*/*/*/*.parquet")}

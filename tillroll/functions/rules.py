@@ -105,7 +105,7 @@ def stock_code_columns(code: Column | str = "StockCode") -> dict[str, Column]:
 # natural key falls back to a 64-bit hash of the namespace and key with the
 # sign bit set, so the two families can never meet.
 _KEY_ALPHABET = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-_EXACT_KEY_PATTERN = r"^[0-9A-Z]{1,12}$"
+_EXACT_KEY_PATTERN = r"^[0-9A-Z]{1,12}\z"
 _SIGN_BIT = -(1 << 63)
 
 

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from tillroll.sources.schemas import EVENT_COLUMNS, MONEY, RAW_LINE_SCHEMA
 
 # Accepted text forms of the three typed columns of the export.
-QUANTITY_PATTERN = r"^-?[0-9]+$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+QUANTITY_PATTERN = r"^-?[0-9]+\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 DATE_FORMAT = "yyyy-MM-dd HH:mm:ss"
-PRICE_PATTERN = r"^-?[0-9]+([.][0-9]{1,3})?$"
+PRICE_PATTERN = r"^-?[0-9]+([.][0-9]{1,3})?\z"
 
 REASON = "RejectReason"
 

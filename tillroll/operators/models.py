@@ -71,7 +71,8 @@ def demand_model(ledger: DataFrame, test_year: int = 2025, test_month: int = 9,
     end = start + test_months
     feats = demand_features(ledger).checkpoint()
     known = feats.filter(F.col("M") < start)
-    products = known.filter(F.col("Units") != 0).select("StockCode").distinct()
+    products = (order_rows(ledger).filter(month_index(F.col("Year"), F.col("Month")) < start)
+                .select("StockCode").distinct())
     val_start = start - VALIDATION_MONTHS
     fit_rows = known.filter(F.col("M") < val_start)
     val_rows = known.filter(F.col("M") >= val_start)
@@ -155,4 +156,6 @@ def product_geo_clusters(ledger: DataFrame, k: int = CLUSTERS, seed: int = 7) ->
         assigned, centers = nxt, new_centers
         if not moved and not missing:
             break
+    else:
+        raise RuntimeError(f"clusters still change after {MAX_REFINEMENTS} refinements")
     return assigned.select("StockCode", F.col("Cluster").cast("int"), "Distance")

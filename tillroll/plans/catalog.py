@@ -267,23 +267,28 @@ def ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dim_product(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return warehouse.dim_product(events(spark, tables_dir))
+    return silver.rebuild_table(warehouse.dim_product(events(spark, tables_dir)), run_dir(spark, "silver"),
+                                "dim_product")
 
 
 def dim_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return warehouse.dim_customer(events(spark, tables_dir))
+    return silver.rebuild_table(warehouse.dim_customer(events(spark, tables_dir)), run_dir(spark, "silver"),
+                                "dim_customer")
 
 
 def fact_order(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return warehouse.fact_order(events(spark, tables_dir))
+    return silver.rebuild_table(warehouse.fact_order(events(spark, tables_dir)), run_dir(spark, "silver"),
+                                "fact_order")
 
 
 def fact_cancellation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return warehouse.fact_cancellation(events(spark, tables_dir))
+    return silver.rebuild_table(warehouse.fact_cancellation(events(spark, tables_dir)), run_dir(spark, "silver"),
+                                "fact_cancellation")
 
 
 def fact_order_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return warehouse.fact_order_detail(events(spark, tables_dir))
+    return silver.rebuild_table(warehouse.fact_order_detail(events(spark, tables_dir)), run_dir(spark, "silver"),
+                                "fact_order_detail")
 
 
 def integrity_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import warehouse
+from tillroll.operators.warehouse import DETAIL_COLUMNS
 from tillroll.sources.schemas import STAR_TABLES
 from tillroll.sources.storage import read_silver, write_silver
 
@@ -20,13 +21,23 @@ def star_row_counts(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def rebuild_table(rows: DataFrame, root: str, table: str) -> DataFrame:
+    """Overwrite one star table and return its rows.
+
+    Columns that only serve checking are returned as well but not stored.
+    """
+    rows = rows.checkpoint()
+    write_silver(rows.select(*DETAIL_COLUMNS) if table == "fact_order_detail" else rows, root, table)
+    return rows
+
+
 def build_silver_star(spark: SparkSession, events: DataFrame, root: str) -> DataFrame:
     """Rebuild and overwrite all five star tables from bronze events.
 
-    The distinct order and cancellation events (one shuffle) are
-    checkpointed once, so a single de-duplication serves the three facts, and
-    the lineage is cut before the writes.
+    Bronze is read once into a checkpoint that both dimensions use; its distinct order
+    and cancellation events (one shuffle) are checkpointed for the three facts.
     """
+    events = events.select(*warehouse.EVENT_COLUMNS).checkpoint()
     distinct = warehouse.star_events(events).checkpoint()
     star = warehouse.build_star(events, distinct)
     for name in STAR_TABLES:

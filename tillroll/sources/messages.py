@@ -45,20 +45,27 @@ def _bad_item(item: Column) -> Column:
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add the typed event ``_t`` and ``Reason`` (NULL for a well-formed record).
 
-    One JSON parse per record: the typed fields plus the corrupt-record flag.
+    The parser stops after the first JSON value, so what follows it in a record would go
+    unseen. As the only element of an array, with a field behind it, the value must be
+    complete and alone. ``inline`` keeps the optimizer from repeating the parses.
     """
-    parsed = messages.select("*", F.from_json("value", _TYPED, _JSON_OPTIONS).alias("_t"))
+    whole = F.from_json(F.concat(F.lit('{"v":['), "value", F.lit('],"end":1}')),
+                        "v array<string>, end int")
+    alone = (F.size(whole["v"]) == 1) & (whole["end"] == 1)
+    parsed = messages.select("*", F.inline(F.array(F.struct(
+        F.from_json("value", _TYPED, _JSON_OPTIONS).alias("_t"),
+        F.coalesce(alone, F.lit(False)).alias("_alone")))))
     t = F.col("_t")
     nothing = (t["InvoiceNo"].isNull() & t["InvoiceDate"].isNull() & t["Country"].isNull()
                & t["OrderList"].isNull())
-    reason = (F.when(t.isNull() | (t[_CORRUPT].isNotNull() & nothing), F.lit("unparseable JSON"))
+    reason = (F.when(t.isNull() | ~F.col("_alone") | (t[_CORRUPT].isNotNull() & nothing), F.lit("unparseable JSON"))
               .when(t[_CORRUPT].isNotNull(), F.lit("value of the wrong type"))
               .when(t["InvoiceNo"].isNull(), F.lit("missing InvoiceNo"))
               .when(t["Country"].isNull(), F.lit("missing Country"))
               .when(t["OrderList"].isNull(), F.lit("missing OrderList"))
               .when(t["InvoiceDate"].isNull(), F.lit("missing InvoiceDate"))
               .when(F.exists(t["OrderList"], _bad_item), F.lit("malformed item")))
-    return parsed.withColumn("Reason", reason)
+    return parsed.withColumn("Reason", reason).drop("_alone")
 
 
 def decoded_events(parsed: DataFrame) -> DataFrame:
@@ -81,7 +88,8 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
 def distinct_records(messages: DataFrame) -> DataFrame:
     """A retry repeats a record's key and value at a later offset: keep one."""
-    return messages.dropDuplicates(["key", "value"])
+    return (messages.withColumn("_digest", F.sha2("value", 256))
+            .dropDuplicates(["key", "_digest"]).drop("_digest"))
 
 
 # Publishing: one keyed message per event, value framed for a schema registry.

@@ -1,117 +1,43 @@
-"""Streaming invoice assembly: hold each invoice's lines until it is complete.
+"""Streaming invoice assembly: land typed lines as they come, nest them when input ends.
 
-Lines arrive in any order and micro-batch split. A stateful operator keyed
-by InvoiceNo keeps the lines seen so far and releases them once the event-
-time watermark passes the invoice's latest line plus a quiet gap; the
-micro-batch then nests the released lines with the batch assembler, so the
-stream yields exactly the batch result. Late lines are never filtered: they
-join their invoice's state until it is released. At end of input, a marker
-line far in the future advances the watermark and flushes every invoice.
+Lines arrive in any order and any split into micro-batches, so no invoice is known to be
+complete before the end of input. Each micro-batch therefore only stores its lines; the
+batch assembler then nests all of them at once. The stream keeps no state, and no line
+can come too late.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillroll.operators.ingest import assemble_invoices
 from tillroll.sources.schemas import LINE_SCHEMA
 
 LINE_COLUMNS = LINE_SCHEMA.fieldNames()
-# Released lines carry the timestamp as epoch microseconds inside the state.
-_STATE_SCHEMA = ("lines array<struct<InvoiceNo:string,StockCode:string,Description:string,"
-                 "Quantity:int,InvoiceDate:timestamp,UnitPrice:decimal(12,3),CustomerID:string,"
-                 "Country:string,LineNo:int>>, latest timestamp")
-FLUSH_INVOICE = "__end_of_input__"
-# Far enough in the future to close every invoice, within pandas timestamps.
-FLUSH_TIME = dt.datetime(2200, 1, 1)
-
-
-def _hold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState,
-          gap_ms: int) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        (lines, _latest) = state.get
-        state.remove()
-        yield pd.DataFrame(list(lines), columns=LINE_COLUMNS)
-        return
-    held = list(state.get[0]) if state.exists else []
-    latest = state.get[1] if state.exists else None
-    for pdf in batches:
-        held.extend(pdf[LINE_COLUMNS].itertuples(index=False, name=None))
-        m = pdf["InvoiceDate"].max()
-        latest = m if latest is None or m > latest else latest
-    state.update((held, latest))
-    state.setTimeoutTimestamp(int(pd.Timestamp(latest).timestamp() * 1000) + gap_ms)
-    yield pd.DataFrame([], columns=LINE_COLUMNS)
-
-
-def assemble_stream(lines: DataFrame, lateness: str = "7 days", gap_ms: int = 15 * 60 * 1000
-                    ) -> DataFrame:
-    """Released complete invoices, as their lines (a streaming DataFrame)."""
-    return (lines.withWatermark("InvoiceDate", lateness)
-            .groupBy("InvoiceNo")
-            .applyInPandasWithState(lambda k, it, s: _hold(k, it, s, gap_ms), LINE_SCHEMA,
-                                    _STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout))
-
-
-def flush_marker(spark: SparkSession) -> DataFrame:
-    """One line far in the future that moves the watermark past every invoice."""
-    return spark.createDataFrame(
-        [(FLUSH_INVOICE, "", None, 0, FLUSH_TIME, None, None, "", 0)], LINE_SCHEMA)
 
 
 def stream_assemble_invoices(spark: SparkSession, source: str, root: str) -> DataFrame:
-    """Assemble lines staged under ``source`` (Parquet files of typed lines).
+    """Assemble the typed lines in Parquet files under ``source``.
 
-    Each micro-batch of released lines is nested into events and written to
-    its own batch folder (overwritten on a retry, so a replayed batch lands
-    once). Returns the assembled events read back.
+    A micro-batch has its own folder and overwrites it on a retry, so its lines are stored
+    once. Returns the assembled events read back.
     """
-    out = f"{root}/events"
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        done = batch.filter(F.col("InvoiceNo") != FLUSH_INVOICE)
-        assemble_invoices(done).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
-
-    def run() -> None:
-        stream = spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source)
-        q = (assemble_stream(stream).writeStream.foreachBatch(write)
-             .option("checkpointLocation", f"{root}/_chk").trigger(availableNow=True).start())
-        q.awaitTermination()
-        if q.exception():
-            raise q.exception()
+    def store(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{root}/landed/batch={batch_id}")
 
-    run()
-    flush_marker(spark).write.mode("append").parquet(source)
-    run()
-    # A second pass lets the timeouts fired by the marker's watermark emit.
-    flush_marker(spark).write.mode("append").parquet(source)
-    run()
-    return spark.read.parquet(out).drop("batch")
+    stream = spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source)
+    query = (stream.writeStream.foreachBatch(store).option("checkpointLocation", f"{root}/_chk")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    if query.exception():
+        raise query.exception()
+    lines = (spark.read.schema(LINE_SCHEMA).option("recursiveFileLookup", "true")
+             .parquet(f"{root}/landed"))
+    assemble_invoices(lines).write.mode("overwrite").parquet(f"{root}/events")
+    return spark.read.parquet(f"{root}/events")
 
 
 def stage_lines(lines: DataFrame, folder: str, slices: int = 8) -> str:
-    """Replay typed lines as files in time order, one file per time slice.
-
-    Slices are appended one after another, so file modification times follow
-    event time as a producer replaying the export would send them. The slice
-    bounds come from approximate quantiles of the line times.
-    """
-    lines = lines.select(*LINE_COLUMNS)
-    probs = [i / slices for i in range(1, slices)]
-    cuts = lines.select(F.unix_micros("InvoiceDate").alias("t")).approxQuantile("t", probs, 0.001)
-    bounds = [None, *sorted(set(cuts)), None]
-    t = F.unix_micros("InvoiceDate")
-    for lo, hi in zip(bounds, bounds[1:]):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (t >= F.lit(int(lo)))
-        if hi is not None:
-            cond = cond & (t < F.lit(int(hi)))
-        lines.filter(cond).coalesce(1).write.mode("append").parquet(folder)
+    """Write typed lines as files for a file stream, in no particular order."""
+    lines.select(*LINE_COLUMNS).repartition(slices).write.parquet(folder)
     return folder

@@ -37,22 +37,14 @@ def record_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) ->
 
 
 def start_landing(spark: SparkSession, source: str, root: str, available_now: bool = True,
-                  files_per_batch: int = 1, retry_horizon: str | None = None
-                  ) -> list[StreamingQuery]:
+                  files_per_batch: int = 1) -> list[StreamingQuery]:
     """Start the bronze and quarantine queries over ``source`` into ``root``.
 
-    By default retries are removed exactly, keeping every (key, value) seen in
-    the checkpointed state. With ``retry_horizon`` (such as ``"7 days"`` of
-    producer send time) the state is bounded instead: a retry sent later than
-    the horizon after its original would land again.
+    Retries are removed exactly: the checkpointed state keeps every key with a digest
+    of its value.
     """
     parsed = msg.parse_messages(record_stream(spark, source, files_per_batch))
-    good = parsed.filter(F.col("Reason").isNull())
-    if retry_horizon:
-        good = good.withWatermark("timestamp", retry_horizon).dropDuplicatesWithinWatermark(
-            ["key", "value"])
-    else:
-        good = good.dropDuplicates(["key", "value"])
+    good = msg.distinct_records(parsed.filter(F.col("Reason").isNull()))
     events = msg.decoded_events(good.withColumn("Reason", F.lit(None).cast("string")))
     events = events.select(*EVENT_COLUMNS).withColumn("year", F.year("InvoiceDate").cast("int"))
     trigger = {"availableNow": True} if available_now else {"processingTime": "1 second"}

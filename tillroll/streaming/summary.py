@@ -2,14 +2,13 @@
 
 Each micro-batch (``foreachBatch``):
 
-1. stores its events under ``store/batch=<id>/year=<y>`` (overwritten on a replay, so
+1. stores its events under ``store/batch=<id>`` (overwritten on a replay, so
    a restarted batch never lands twice; copies of events are removed when the
    store is read, since the star de-duplicates events);
 2. finds the (Country, Year, Month) groups it can change: the header groups
    of the invoices it touches, both before and after the batch (a late,
    earlier event of an invoice moves its header);
-3. recomputes exactly those groups from the stored events of the years
-   involved (an invoice's events lie within a year of its header) and
+3. recomputes exactly those groups from all events of their invoices and
    rewrites only their partitions of the summary table (dynamic partition
    overwrite). A group left with no orders keeps a marker row with
    TotalOrders 0, which readers skip.
@@ -39,30 +38,21 @@ def _group_of(h: F.Column) -> list[F.Column]:
 
 def refresh_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
     store, table = f"{root}/store", f"{root}/summary"
-    batch = batch.select(*EVENT_COLUMNS).withColumn("year", F.year("InvoiceDate").cast("int"))
-    batch.write.mode("overwrite").partitionBy("year").parquet(f"{store}/batch={batch_id}")
-    years = [r[0] for r in spark.read.parquet(f"{store}/batch={batch_id}")
-             .select("year").distinct().collect()]
-    if not years:
-        return
-    lo, hi = min(years) - 1, max(years) + 1
-    # The year partition filter prunes the store to the years a batch can affect.
-    scope = (spark.read.parquet(store).filter(F.col("year").between(lo, hi))
-             .select(*EVENT_COLUMNS, "batch"))
-    orders = scope.filter(is_order("InvoiceNo"))
-    touched = batch.select("InvoiceNo").distinct()
-    # Header of each touched invoice with and without this batch, in one
-    # partial aggregate (copies cannot change a minimum).
-    heads = (orders.join(touched, "InvoiceNo", "left_semi").groupBy("InvoiceNo")
+    batch.select(*EVENT_COLUMNS).write.mode("overwrite").parquet(f"{store}/batch={batch_id}")
+    orders = spark.read.parquet(store).filter(is_order("InvoiceNo"))
+    # Each invoice's header with and without this batch; copies cannot change a minimum,
+    # and the items are not read here.
+    heads = (orders.groupBy("InvoiceNo")
              .agg(F.min(_header_struct()).alias("after"),
                   F.min(F.when(F.col("batch") != batch_id, _header_struct())).alias("before")))
-    groups = (heads.select(*_group_of(F.col("after")))
-              .unionByName(heads.filter(F.col("before").isNotNull()).select(*_group_of(F.col("before"))))
-              .distinct())
-    # Order events alone determine the summary; the result is cut to the
-    # affected groups before it is written.
-    fresh = (sales_summary(warehouse.ledger_from_events(orders.drop("batch")))
-             .join(groups, GROUP, "inner"))
+    touched = heads.join(batch.select("InvoiceNo").distinct(), "InvoiceNo", "left_semi")
+    groups = (touched.select(*_group_of(F.col("after")))
+              .unionByName(touched.filter(F.col("before").isNotNull())
+                           .select(*_group_of(F.col("before")))).distinct())
+    # Only invoices of the affected groups are summed, with all their events of any year.
+    invoices = heads.select("InvoiceNo", *_group_of(F.col("after"))).join(groups, GROUP, "left_semi")
+    events = orders.select(*EVENT_COLUMNS).join(invoices.select("InvoiceNo"), "InvoiceNo", "left_semi")
+    fresh = sales_summary(warehouse.ledger_from_events(events)).join(groups, GROUP)
     markers = groups.join(fresh.select(*GROUP), GROUP, "left_anti").select(
         *GROUP, F.lit(0.0).alias("TotalRevenue"), F.lit(0).cast("long").alias("TotalOrders"),
         F.lit(None).cast("double").alias("AverageOrderValue"),
