@@ -8,10 +8,10 @@ similarity reaches the threshold falls below ``MISS``. Survivors are confirmed o
 their full shingle sets.
 
 A bucket of many candidates is never expanded into all its pairs. Its members are
-compared with one pivot; those that link to it need no further comparison among
-themselves. By the triangle inequality of the Jaccard distance only members about
-as far from the pivot as the threshold can link to them as well, so just those are
-compared again. The members left over go round with more pivots, which soon are all of them.
+compared with one hub, the member with the fewest shingles of its own, which near copies
+of one text are closest to. Whoever is connected to the hub then needs no further
+comparison with others that are. The rest meet the other members only where the counts
+of shingles shared with the hub, and of shingles that nobody else has, leave room for a link.
 """
 
 from __future__ import annotations
@@ -21,11 +21,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
-from tillroll.llm.text import mixed, shingle_set, stored, text_bytes, windows
+from tillroll.llm.text import mixed, shingle_set, stored, text_bytes
 from tillroll.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -34,9 +34,9 @@ SIMILARITY = 0.75
 BANDS, BAND_ROWS = 30, 4
 # Hashes per comparison step, and the miss probability that a pruned pair may have.
 BATCH, MISS = 20, 1e-6
-# Buckets of up to so many members are compared pair by pair, larger ones by pivots, of
-# which each round has so many times more.
-SMALL_BUCKET, PIVOT_GROWTH = 16, 16
+# Buckets of up to so many members are compared pair by pair, larger ones through a hub,
+# whose members are spread over so many parts.
+SMALL_BUCKET, HUB_PARTS = 16, 32
 
 _SEEDS = np.random.default_rng(4).integers(1, 2**64, BANDS * BAND_ROWS, dtype=np.uint64) | 1
 
@@ -123,6 +123,15 @@ def _compared(similarity: float, miss: float):
     return compare
 
 
+def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per document and shingle."""
+    for batch in batches:
+        for doc, text in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1))):
+            found = shingle_set(text, SHINGLE_WORDS).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), doc, np.int64)),
+                                              pa.array(found)], ["doc", "shingle"])
+
+
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [shingle_set(text, SHINGLE_WORDS).tobytes() for text in text_bytes(batch.column(1))]
@@ -143,21 +152,20 @@ def _exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           pa.array(shares, pa.float64())], ["a", "b", "share"])
 
 
-def _sized(pairs: DataFrame, similarity: float) -> DataFrame:
-    """Distinct pairs whose set sizes allow the similarity."""
-    return (pairs.filter(F.least("size_a", "size_b") >= similarity * F.greatest("size_a", "size_b"))
-            .select("a", "b").distinct())
+def _room(common: Column, size_a: str, size_b: str, similarity: float) -> Column:
+    """Whether sets of these sizes with at most ``common`` shared shingles can be linked."""
+    return (1 + similarity) * common + 1e-6 >= similarity * (F.col(size_a) + F.col(size_b))
 
 
 def _with(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
-    """Pairs with ``column`` of both documents."""
+    """Pairs with ``column`` of both documents; that of ``a``, which may be a hub, comes last."""
     side = lambda end: table.select(F.col("doc").alias(end), F.col(column).alias(f"of_{end}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "of_a", "of_b")
+    return pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "of_a", "of_b")
 
 
 def _verified(pairs: DataFrame, marks: DataFrame, texts: DataFrame, similarity: float,
               miss: float) -> DataFrame:
-    """(a, b, most, linked) of candidate pairs; ``most`` is the similarity or a bound of it."""
+    """(a, b, most, exact) of candidate pairs: their similarity, or a bound if not ``exact``."""
     seen = stored(_with(pairs, marks, "marks").mapInArrow(
         _compared(similarity, miss), "a bigint, b bigint, alive boolean, most double"), "compared")
     alive = seen.filter("alive").select("a", "b")
@@ -165,90 +173,79 @@ def _verified(pairs: DataFrame, marks: DataFrame, texts: DataFrame, similarity:
     sets = texts.join(needed, "doc", "left_semi").mapInArrow(_sets, "doc bigint, shingles binary")
     exact = _with(alive, stored(sets, "shingles"), "shingles").mapInArrow(
         _exact, "a bigint, b bigint, share double")
-    return stored(seen.filter("NOT alive").select("a", "b", "most", F.lit(False).alias("linked"))
-                  .unionByName(exact.select("a", "b", F.col("share").alias("most"),
-                                            (F.col("share") >= similarity).alias("linked"))),
-                  "verified")
+    return stored(seen.filter("NOT alive").select("a", "b", "most", F.lit(False).alias("exact"))
+                  .unionByName(exact.groupBy("a", "b").agg(F.max("share").alias("most"))
+                               .withColumn("exact", F.lit(True))), "verified")
 
 
-def _links(members: DataFrame, marks: DataFrame, texts: DataFrame, similarity: float,
-           miss: float) -> list[DataFrame]:
-    """Links that connect every pair of similar documents sharing a bucket."""
-    far, links, pivots = 1 - similarity, [], 1
-    check = lambda pairs: _verified(_sized(pairs, similarity), marks, texts, similarity, miss)
-    while True:
-        sizes = members.groupBy("bucket").agg(F.count("*").alias("n"))
-        rows = stored(members.join(sizes.filter("n > 1"), "bucket"), "members")
-        if rows.isEmpty():
-            break
-        few, many = rows.filter(F.col("n") <= SMALL_BUCKET), rows.filter(F.col("n") > SMALL_BUCKET)
-        # The first member of each of so many random parts of a bucket is a pivot.
-        heads = (many.groupBy("bucket", F.pmod(F.xxhash64("doc"), F.lit(pivots)).alias("part"))
-                 .agg(F.min(F.struct("doc", "size")).alias("head"))
-                 .select("bucket", F.col("head.doc").alias("pivot"),
-                         F.col("head.size").alias("size_a")))
-        near = many.join(heads, "bucket").filter("doc <> pivot")
-        found = check(
-            few.select("bucket", F.col("doc").alias("a"), F.col("size").alias("size_a"))
-            .join(few.select("bucket", F.col("doc").alias("b"), F.col("size").alias("size_b")),
-                  "bucket").filter("a < b").drop("bucket")
-            .unionByName(near.select(F.least("pivot", "doc").alias("a"), "size_a",
-                                     F.greatest("pivot", "doc").alias("b"),
-                                     F.col("size").alias("size_b"))))
-        links.append(found.filter("linked").select("a", "b"))
-        if many.isEmpty():
-            break
-        # A pair that the set sizes ruled out has their ratio as its bound.
-        bound = F.least("size", "size_a") / F.greatest("size", "size_a")
-        rest = stored(
-            near.withColumns({"a": F.least("pivot", "doc"), "b": F.greatest("pivot", "doc")})
-            .join(found, ["a", "b"], "left")
-            .select("bucket", "pivot", "doc", "size", F.coalesce("linked", F.lit(False))
-                    .alias("linked"), (1 - F.coalesce("most", bound)).alias("away")), "distances")
-        core = rest.filter("linked")
-        done = core.select("bucket", "doc").unionByName(
-            heads.select("bucket", F.col("pivot").alias("doc"))).distinct()
-        members = many.select("bucket", "doc", "size").join(done, ["bucket", "doc"], "left_anti")
-        pivots *= PIVOT_GROWTH
-        reach = core.groupBy("bucket", "pivot").agg((F.max("away") + far).alias("reach"))
-        close = stored(rest.join(done, ["bucket", "doc"], "left_anti")
-                       .join(reach, ["bucket", "pivot"]).filter("away <= reach"), "close")
-        if close.isEmpty():
-            continue
-        most = core.groupBy("bucket", "pivot").count().agg(F.max("count")).first()[0]
-        some = PIVOT_GROWTH
-        while True:
-            # Those that hang on the pivot's group by now, maybe through another bucket, are done.
-            groups = connected_components(_union(links))
-            group = lambda name: groups.select(F.col("node").alias(name),
-                                               F.col("component").alias(f"group_{name}"))
-            apart = stored(close.select("bucket", "pivot", F.col("doc").alias("a"),
-                                        F.col("size").alias("size_a"), F.col("away").alias("away_a"))
-                           .join(group("a"), "a", "left").join(group("pivot"), "pivot")
-                           .filter("group_a IS NULL OR group_a <> group_pivot"), "apart")
-            if apart.isEmpty():
-                break
-            # One linked member is enough, so the first tries take few of them, the last all.
-            linked = core.select("bucket", "pivot", F.struct(F.col("doc").alias("b"), F.col(
-                "size").alias("size_b"), F.col("away").alias("away_b")).alias("m"))
-            if some < most:
-                linked = linked.groupBy("bucket", "pivot", F.pmod(F.xxhash64("m.b"), F.lit(some))
-                                        .alias("part")).agg(F.min("m").alias("m"))
-            pairs = (apart.join(linked.select("bucket", "pivot", "m.*"), ["bucket", "pivot"])
-                     .filter(F.col("away_a") - F.col("away_b") <= far))
-            links.append(check(pairs.select("a", "size_a", "b", "size_b")).filter("linked")
-                         .select("a", "b"))
-            if some >= most:
-                break
-            some *= PIVOT_GROWTH
-    return links
+def _own_shingles(crowd: DataFrame, marks: DataFrame, texts: DataFrame) -> DataFrame:
+    """(doc, own): how many shingles of a document no other one of ``crowd`` has.
+
+    Identifiers with several texts are left out.
+    """
+    single = marks.groupBy("doc").count().filter("count = 1").select("doc")
+    return (texts.join(crowd, "doc", "left_semi").mapInArrow(_shingles, "doc bigint, shingle bigint")
+            .groupBy("shingle").agg(F.min("doc").alias("doc"), F.max("doc").alias("last"))
+            .filter("doc = last").groupBy("doc").agg(F.count("*").alias("own"))
+            .join(single, "doc", "left_semi"))
 
 
-def _union(links: list[DataFrame]) -> DataFrame:
-    out = links[0]
-    for more in links[1:]:
-        out = out.unionByName(more)
-    return out
+def _links(members: DataFrame, marks: DataFrame, texts: DataFrame, similarity: float,
+           miss: float) -> DataFrame:
+    """Links that connect every pair of similar documents sharing a bucket."""
+    one = marks.dropDuplicates(["doc"])
+    check = lambda pairs: _verified(pairs.select("a", "b").distinct(), one, texts, similarity, miss)
+    linked = lambda found: found.filter(F.col("exact") & (F.col("most") >= similarity))
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n"))
+    rows = stored(members.join(sizes.filter("n > 1"), "bucket"), "members")
+    few, many = rows.filter(F.col("n") <= SMALL_BUCKET), rows.filter(F.col("n") > SMALL_BUCKET)
+    side = lambda end: few.select("bucket", F.col("doc").alias(end),
+                                  F.col("size").alias(f"size_{end}"))
+    pairs = (side("a").join(side("b"), "bucket").filter("a < b")
+             .filter(_room(F.least("size_a", "size_b"), "size_a", "size_b", similarity)))
+
+    own = stored(_own_shingles(many.select("doc").distinct(), marks, texts), "own")
+    many = many.join(own, "doc", "left").fillna(0, ["own"])
+    hubs = (many.groupBy("bucket")
+            .agg(F.min(F.struct(F.col("own") / F.col("size"), "doc", "size")).alias("hub"))
+            .select("bucket", F.col("hub.doc").alias("hub"), F.col("hub.size").alias("hub_size")))
+    near = stored(many.join(hubs, "bucket").filter("doc <> hub")
+                  .select("hub", "hub_size", "doc", "size", "own").distinct(), "near")
+    found = check(pairs.select("a", "b").unionByName(
+        near.filter(_room(F.least(F.col("size") - F.col("own"), "hub_size"), "size", "hub_size",
+                          similarity)).select(F.col("hub").alias("a"), F.col("doc").alias("b"))))
+    links = linked(found).select("a", "b")
+
+    groups = stored(connected_components(links), "groups")
+    group = lambda name: groups.select(F.col("node").alias(name),
+                                       F.col("component").alias(f"{name}_group"))
+    # ``most`` and ``least`` bound the shingles shared with the hub.
+    common = F.col("most") / (1 + F.col("most")) * (F.col("size") + F.col("hub_size"))
+    shared = F.col("size") - F.col("own")
+    around = stored(
+        near.join(found.select(F.col("a").alias("hub"), F.col("b").alias("doc"), "most", "exact"),
+                  ["hub", "doc"], "left")
+        .join(group("doc"), "doc", "left").join(group("hub"), "hub", "left")
+        .select("hub", "doc", "size", F.coalesce("doc_group", "doc").alias("group"),
+                F.coalesce("hub_group", "hub").alias("hub_group"), shared.alias("shared"),
+                F.least(F.coalesce(common, shared), shared).alias("most"),
+                F.when(F.col("exact"), common).otherwise(0).alias("least")), "around")
+    ends = lambda rows, end: rows.select("hub", "part", *(
+        F.col(name).alias(f"{name}_{end}") for name in ("doc", "size", "group", "shared", "most",
+                                                        "least", "apart")))
+    around = around.withColumn("apart", F.col("group") != F.col("hub_group"))
+    rest = ends(around.filter("apart").withColumn(
+        "part", F.explode(F.sequence(F.lit(0), F.lit(HUB_PARTS - 1)))), "b")
+    others = ends(around.withColumn("part", F.pmod(F.xxhash64("doc"), F.lit(HUB_PARTS))
+                                    .cast("int")), "a")
+    # Shingles shared with the hub, and those outside it that both share with anyone.
+    reach = lambda x, y: F.col(f"most_{x}") + F.least(F.col(f"shared_{x}") - F.col(f"most_{x}"),
+                                                      F.col(f"shared_{y}") - F.col(f"least_{y}"))
+    left = (rest.join(others, ["hub", "part"])
+            .filter("group_a <> group_b AND (doc_a < doc_b OR NOT apart_a)")
+            .filter(_room(F.least(reach("a", "b"), reach("b", "a")), "size_a", "size_b", similarity))
+            .select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b")))
+    return links.unionByName(linked(check(left)).select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -272,14 +269,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
              .dropDuplicates(["doc"]))
     members = marks.select("doc", "n_shingles", "marks").mapInArrow(
         _bands, "bucket bigint, doc bigint, size bigint")
-    links = _links(members, known.select("doc", "marks").dropDuplicates(["doc"]), texts,
-                   similarity, miss)
-    groups = connected_components(_union(links)) if links else None
-    rows = found.select("doc", "n_shingles").join(owner, "doc", "left")
-    if groups is not None:
-        rows = rows.join(groups, F.col("first") == F.col("node"), "left")
-    else:
-        rows = rows.withColumn("component", F.lit(None).cast("bigint"))
+    links = _links(members, known.select("doc", "marks"), texts, similarity, miss)
+    rows = (found.select("doc", "n_shingles").join(owner, "doc", "left")
+            .join(connected_components(links), F.col("first") == F.col("node"), "left"))
     group = F.coalesce("component", "first", "doc")
     return rows.select(F.col("doc").alias(id_col), "n_shingles", group.alias("component_id"),
                        F.coalesce(F.col("doc") == group, F.lit(True)).alias("kept"))
