@@ -1,4 +1,4 @@
-"""Topic records: decoding with quarantine, framed Avro publishing, bronze landing."""
+"""Topic records: decoding with quarantine, framed publishing, bronze landing."""
 
 from __future__ import annotations
 
@@ -9,13 +9,12 @@ import os
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from tillroll.functions import avro_codec
 from tillroll.operators import ingest
 from tillroll.plans import catalog
 from tillroll.plans import ingest as ingest_jobs
 from tillroll.session import run_dir
 from tillroll.sources import messages as msg
-from tillroll.sources.schemas import MESSAGE_SCHEMA
+from tillroll.sources.schemas import EVENT_COLUMNS, EVENT_SCHEMA, MESSAGE_SCHEMA
 
 GOOD = ('{"InvoiceNo":"1","InvoiceDate":1704067200000,"CustomerID":"nan","Country":"UK",'
         '"OrderList":[{"StockCode":"A","Description":"x","Quantity":2,"UnitPrice":1.5},'
@@ -60,16 +59,16 @@ def test_every_record_lands_once(spark, odd_dir):
     assert msg.decoded_events(parsed).count() + msg.quarantined(parsed).count() == records.count()
 
 
-def test_avro_codec_round_trip():
-    items = [("85123A", None, 6, 2.55), ("POST", "POSTAGE", -1, -11000.5)]
-    blob = avro_codec.encode_event(7, "C536379", 1291191960000, None, "United Kingdom", items)
-    assert blob[:5] == b"\x00\x00\x00\x00\x07"
-    sid, e = avro_codec.decode_event(blob)
-    assert sid == 7 and e["InvoiceNo"] == "C536379" and e["CustomerID"] is None
-    assert [(i["StockCode"], i["Description"], i["Quantity"]) for i in e["OrderList"]] == \
-        [(c, d, q) for c, d, q, _ in items]
-    empty = avro_codec.decode_event(avro_codec.encode_event(1, "1", -5, "x", "UK", []))[1]
-    assert empty["OrderList"] == [] and empty["InvoiceDate"] == -5
+def test_published_value_is_framed(spark):
+    # A made-up event with missing values, an accent and a large negative price.
+    items = [("85123A", None, 6, 2.55), ("POST", "CAF\u00c9 \"SET\"", -1, -11000.5)]
+    rows = [("C536379", dt.datetime(2024, 1, 1, 0, 0, 1), None, "United Kingdom", items),
+            ("1", dt.datetime(1969, 12, 31), "", "UK", [])]
+    events = spark.createDataFrame(rows, EVENT_SCHEMA)
+    published = msg.publish_events(events, schema_id=258)
+    assert {bytes(r.value)[:6] for r in published.collect()} == {b"\x00\x00\x00\x01\x02{"}
+    back = msg.read_published(published)
+    assert sorted(back.collect(), key=str) == sorted(events.collect(), key=str)
 
 
 def test_publish_then_read_back(spark, small_dir):
@@ -100,3 +99,13 @@ def test_workbook_to_bronze_equals_assembly(spark, small_dir):
     events = catalog.assemble_invoice_events(spark, small_dir)
     expected = events.withColumn("year", F.year("InvoiceDate"))
     assert bronze.exceptAll(expected).count() == 0 and expected.exceptAll(bronze).count() == 0
+
+
+def test_avro_files_keep_every_event(spark, odd_dir):
+    events = spark.read.parquet(os.path.join(odd_dir, "invoice_events.parquet"))
+    stored = catalog.bronze_avro_files(spark, odd_dir)
+    assert all(f.endswith(".avro") for f in stored.inputFiles())
+    assert stored.filter("year IS DISTINCT FROM year(InvoiceDate)").isEmpty()
+    back = stored.select(*EVENT_COLUMNS)
+    assert back.exceptAll(events).isEmpty() and events.exceptAll(back).isEmpty()
+    assert catalog.bronze_avro_files(spark, odd_dir).count() == events.count()

@@ -12,9 +12,8 @@ import sys
 
 from pyspark import cloudpickle as _cloudpickle
 
-# Python functions shipped to tasks (the Avro codec, the streaming state
-# holder) are pickled by value, so executors need no installed copy of the
-# package.
+# Python functions shipped to tasks are pickled by value, so executors need no
+# installed copy of the package.
 _cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 __all__ = ["session"]

@@ -20,7 +20,7 @@ from tillroll.plans import ingest as ingest_jobs
 from tillroll.streaming import assembly, landing, summary
 from tillroll.session import run_dir
 from tillroll.sources import messages
-from tillroll.sources.storage import write_bronze
+from tillroll.sources.storage import read_bronze, write_bronze
 from tillroll.sources.tables import read_table, scan_lines, table_path
 
 
@@ -361,10 +361,17 @@ def merge_invoice_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_invoice_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keyed, registry-framed Avro messages, one per assembled invoice event."""
+    """Keyed, registry-framed JSON messages, one per assembled invoice event."""
     return messages.publish_events(assemble_invoice_events(spark, tables_dir))
 
 
+def bronze_avro_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed events stored as Avro files by year, as read back from these files."""
+    path = write_bronze(_table(spark, tables_dir, "invoice_events"),
+                        f"{run_dir(spark, 'avro')}/bronze", "avro")
+    return read_bronze(spark, path, "avro")
+
+
 def decode_event_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded topic records; malformed ones are written to a quarantine."""
     records = _table(spark, tables_dir, "event_messages")

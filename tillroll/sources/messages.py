@@ -1,5 +1,5 @@
 """Topic records: decode JSON payloads into typed events with a quarantine, and
-publish events as keyed, registry-framed Avro messages.
+publish events as keyed, registry-framed JSON messages.
 
 Records are ``(key, value, topic, partition, offset, timestamp, ...)`` as a
 Kafka source gives them with string key and value. Decoding stays in Spark's
@@ -9,12 +9,10 @@ is wrong-typed exactly when the typed value is NULL but the raw one is not.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.functions import avro_codec
 from tillroll.sources.schemas import EVENT_COLUMNS, ITEM_SCHEMA
 
 _CORRUPT = "_corrupt"
@@ -68,14 +66,14 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     return parsed.withColumn("Reason", reason).drop("_alone")
 
 
-def decoded_events(parsed: DataFrame) -> DataFrame:
-    """Well-formed records as typed events plus partition, offset and timestamp."""
+def decoded_events(parsed: DataFrame,
+                   kept: tuple[str, ...] = ("partition", "offset", "timestamp")) -> DataFrame:
+    """Well-formed records as typed events plus the record's ``kept`` columns."""
     return parsed.filter(F.col("Reason").isNull()).select(
         F.col("_t.InvoiceNo").alias("InvoiceNo"),
         F.timestamp_millis(F.col("_t.InvoiceDate")).alias("InvoiceDate"),
         F.col("_t.CustomerID").alias("CustomerID"), F.col("_t.Country").alias("Country"),
-        F.col("_t.OrderList").alias("OrderList"),
-        "partition", "offset", "timestamp")
+        F.col("_t.OrderList").alias("OrderList"), *kept)
 
 
 def quarantined(parsed: DataFrame) -> DataFrame:
@@ -96,67 +94,33 @@ def distinct_records(messages: DataFrame) -> DataFrame:
 DEFAULT_SCHEMA_ID = 1
 
 
-def _encoder(schema_id: int):
-    @F.pandas_udf(T.BinaryType())
-    def encode(events: pd.DataFrame) -> pd.Series:
-        out = []
-        for no, millis, cust, country, items in zip(events["InvoiceNo"], events["millis"],
-                                                    events["CustomerID"], events["Country"],
-                                                    events["OrderList"]):
-            rows = [(i["StockCode"], i["Description"], int(i["Quantity"]), float(i["UnitPrice"]))
-                    for i in (items if items is not None else [])]
-            out.append(avro_codec.encode_event(schema_id, no, int(millis),
-                                               None if pd.isna(cust) else cust, country, rows))
-        return pd.Series(out)
-    return encode
-
-
 def publish_events(events: DataFrame, topic: str = "retail-invoices",
                    schema_id: int = DEFAULT_SCHEMA_ID) -> DataFrame:
-    """Messages (topic, key, value): key InvoiceNo, value the framed Avro event.
+    """Messages (topic, key, value): key InvoiceNo, value the framed JSON event.
 
-    The result can be written with ``write.format("kafka")`` where a Kafka
-    connector is available, or stored as files.
+    The frame is a zero byte and the schema's number in four bytes. The result can be
+    written with ``write.format("kafka")`` where a Kafka connector is available, or
+    stored as files.
     """
-    body = F.struct("InvoiceNo", F.unix_millis("InvoiceDate").alias("millis"),
-                    "CustomerID", "Country", "OrderList")
+    frame = F.unhex(F.lit(f"00{schema_id:08x}"))
+    body = F.to_json(F.struct("InvoiceNo", F.unix_millis("InvoiceDate").alias("InvoiceDate"),
+                              "CustomerID", "Country", "OrderList"))
     return events.select(F.lit(topic).alias("topic"), F.col("InvoiceNo").alias("key"),
-                         _encoder(schema_id)(body).alias("value"))
-
-
-_DECODED = T.StructType([
-    T.StructField("InvoiceNo", T.StringType()),
-    T.StructField("millis", T.LongType()),
-    T.StructField("CustomerID", T.StringType()),
-    T.StructField("Country", T.StringType()),
-    T.StructField("OrderList", T.ArrayType(ITEM_SCHEMA)),
-])
-
-
-@F.pandas_udf(_DECODED)
-def _decode(values: pd.Series) -> pd.DataFrame:
-    rows = []
-    for v in values:
-        _, e = avro_codec.decode_event(bytes(v))
-        rows.append({"InvoiceNo": e["InvoiceNo"], "millis": e["InvoiceDate"],
-                     "CustomerID": e["CustomerID"], "Country": e["Country"],
-                     "OrderList": e["OrderList"]})
-    return pd.DataFrame(rows, columns=[f.name for f in _DECODED.fields])
+                         F.concat(frame, F.encode(body, "UTF-8")).alias("value"))
 
 
 def read_published(messages: DataFrame) -> DataFrame:
-    """Typed events back from framed Avro messages."""
-    d = messages.select(_decode(F.col("value")).alias("e"))
-    return d.select("e.InvoiceNo", F.timestamp_millis("e.millis").alias("InvoiceDate"),
-                    "e.CustomerID", "e.Country", "e.OrderList")
+    """Typed events back from framed JSON messages."""
+    text = F.decode(F.expr("substring(value, 6)"), "UTF-8")
+    return decoded_events(parse_messages(messages.select(text.alias("value"))), kept=())
 
 
 def kafka_records(spark, servers: str, topic: str, starting_offsets: str = "earliest",
                   stream: bool = True) -> DataFrame:
     """Topic records from Kafka with string key and value, ready for ``parse_messages``.
 
-    Needs Spark's Kafka connector on the classpath. For framed Avro values,
-    use ``read_published`` on the binary value instead of the JSON decoder.
+    Needs Spark's Kafka connector on the classpath. For framed values,
+    use ``read_published`` on the binary value instead.
     """
     reader = spark.readStream if stream else spark.read
     df = (reader.format("kafka").option("kafka.bootstrap.servers", servers)

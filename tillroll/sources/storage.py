@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from tillroll.sources.schemas import EVENT_COLUMNS
+from tillroll.sources.schemas import EVENT_COLUMNS, EVENT_SCHEMA
 from tillroll.sources.tables import AVRO
 
 # Records per bronze file, as the landing sink rolls its files.
@@ -65,5 +66,5 @@ def write_bronze(events: DataFrame, path: str, fmt: str = "parquet",
 
 def read_bronze(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Bronze events with their ``year`` partition column."""
-    df = spark.read.format(AVRO if fmt == "avro" else fmt).load(path)
-    return df.select(*EVENT_COLUMNS, F.col("year").cast("int"))
+    schema = StructType([*EVENT_SCHEMA.fields, StructField("year", IntegerType())])
+    return spark.read.schema(schema).format(AVRO if fmt == "avro" else fmt).load(path)
