@@ -162,10 +162,6 @@ def sales_drilldown(ledger: DataFrame) -> DataFrame:
                       F.col("orders").cast("long").alias("Orders"))
 
 
-def attach_total(df: DataFrame, value: str, total_name: str = "total") -> DataFrame:
-    return attach(df, df.agg(F.sum(value).alias(total_name)))
-
-
 # Reference SQL (DuckDB) over the ledger rows; money is rounded half away from
 # zero in scaled integers so the two engines agree to the cent.
 SALES_SUMMARY_SQL = LEDGER_SQL + r"""
