@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import exact_ratio, money
 from tillroll.operators.warehouse import LEDGER_SQL
-from tillroll.operators.reports.common import (attach, day_spine, invoice_totals, levels,
+from tillroll.operators.reports.common import (day_spine, invoice_totals, levels,
                                                month_index, month_spine, order_rows,
                                                sql_ratio, top_k)
 
