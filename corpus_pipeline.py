@@ -22,9 +22,16 @@ from tillroll.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in no known language: null texts and texts without letters."""
+    """Drop documents in no known language: null texts and texts without letters.
+
+    If no document has a ``lang``, no language can be learned; the texts are then not judged
+    by the model, and only null ones and those without letters are dropped.
+    """
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     judged = docs.select(F.struct("*").alias("row"), F.col("text").alias("text"))
-    return (identify_language(judged, fit_languages(docs))
+    return (identify_language(judged, model)
             .filter(F.col("lang_pred") != UNKNOWN).select("row.*"))
 
 

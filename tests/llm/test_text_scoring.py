@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from conftest import prose
 
+from corpus_pipeline import keep_known_languages
 from tillroll.llm import token_files
 from tillroll.llm.compression import quality_rules
 from tillroll.llm.language import fit_languages, identify_language
@@ -77,3 +78,8 @@ def test_languages_of_unseen_texts(documents, odd_rows):
     assert identify_language(new, model).filter("lang <> lang_pred").count() == 0
     odd = {r.doc_id: r for r in identify_language(documents(odd_rows), model).collect()}
     assert odd[1].lang_pred == odd[3].lang_pred == "und" and odd[1].score == 0
+
+
+def test_unlabelled_texts_pass_the_language_stage(spark, documents, odd_rows):
+    kept = keep_known_languages(spark, documents([*odd_rows, (8, "12 + 3 = 15")]), "")
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 4, 5, 5, 6, 7]
