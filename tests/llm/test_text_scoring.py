@@ -64,6 +64,28 @@ def test_random_keys_are_found_and_names_are_not(documents, odd_rows):
     assert found[200].n_random == 0 and found[1].spans == ""
 
 
+@pytest.mark.parametrize("length", [20, 32, 40])
+def test_keys_of_usual_length_among_ordinary_names(documents, length):
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    rng = random.Random(length)
+    words = ("get order customer invoice total price update report stock Country user_name load "
+             "Session handler index File Buffer value response MAX LIMIT config").split()
+
+    def name() -> str:
+        """A made-up identifier of the length of the keys."""
+        joint, out = rng.choice("_-/") if rng.random() < 0.7 else "", str(rng.randint(1, 99))
+        while len(out) < length:
+            out = rng.choice(words) + joint + out
+        return out[-length:]
+
+    keys = ["".join(rng.choices(letters, k=length)) for _ in range(40)]  # made up
+    rows = [(k, f"see {key} there") for k, key in enumerate(keys)]
+    rows += [(1000 + k, f"see {name()} there") for k in range(1960)]
+    found = [r.doc_id for r in find_secrets(documents(rows)).filter("n_random > 0").collect()]
+    assert sum(k < 1000 for k in found) >= 34
+    assert sum(k >= 1000 for k in found) <= 2
+
+
 def test_odd_texts_have_defined_quality(documents, odd_rows):
     found = {r.doc_id: r for r in quality_rules(documents(odd_rows)).collect()}
     assert found[1].base_failed and found[1].n_words == 0 and not found[4].kept

@@ -7,17 +7,19 @@ tested against its likely encoding (base 16, 32 or 64, from the characters it us
 * a runs test of whether characters from the alphabet's halves alternate as by chance;
 * a serial-correlation test of neighbouring characters.
 
-A string that fails any of them is no random key. For the others, the chi-squared value
-also gives the chance that ordinary text of the same length, whose characters are far from
-equally frequent, would look this uniform. Among strings of similar length these chances
-are held to a false-discovery rate (Benjamini-Hochberg), so short strings need more
-evidence than they can give by luck.
+A string that fails any of them is no random key. For the others, the likelihood of their
+characters under the uniform alphabet is divided by that under a model of ordinary
+identifiers: some letters are frequent, and capitals, small letters, digits and signs come
+in runs. This ratio bounds the chance of an ordinary string to look this random. Among strings
+of similar length these chances are held to a false-discovery rate (Benjamini-Hochberg).
 
 Everything is Spark SQL; positions are code points.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,10 +34,10 @@ CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 ASSIGN_VALUE = 12
 # Two-sided limit of each randomness test (about 1 in 1000 random strings fails it).
 LIMIT = 3.3
-# Chance that two characters of ordinary text are equal: letters of running text, and at
-# least twice that of the encoding itself.
-TEXT_COINCIDENCE = 0.065
 FALSE_DISCOVERIES = 0.01
+# Highest density of the log-likelihood ratio of random strings, times the root of their length
+# (simulated with 4,000 strings each of 20, 32 and 40 characters: 0.25 to 0.38).
+PEAK = 0.4
 # Lengths are compared within bands that end before these.
 BANDS = (24, 32, 48, 64, 128)
 
@@ -43,6 +45,16 @@ _UPPER, _DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
 _BASE16, _BASE32 = _DIGITS + "abcdef", _UPPER + "234567"
 _BASE64 = _UPPER + _UPPER.lower() + _DIGITS + "+/"
 
+# Ordinary identifiers: per cent of each letter from a to z in running text, a fifth of which
+# is spread evenly for other languages, and how capitals, small letters, digits and signs
+# (rows) are followed by each other (columns).
+_LETTERS = (8.2, 1.5, 2.8, 4.3, 12.7, 2.2, 2.0, 6.1, 7.0, 0.15, 0.8, 4.0, 2.4,
+            6.7, 7.5, 1.9, 0.1, 6.0, 6.3, 9.1, 2.8, 1.0, 2.4, 0.15, 2.0, 0.07)
+_FOLLOWS = ((0.45, 0.45, 0.04, 0.06), (0.05, 0.82, 0.04, 0.09),
+            (0.08, 0.08, 0.68, 0.16), (0.20, 0.50, 0.25, 0.05))
+_CLASSES = (0,) * 26 + (1,) * 26 + (2,) * 10 + (3,) * 2
+_SHARES = tuple(0.8 * x / sum(_LETTERS) + 0.2 / 26 for x in _LETTERS) * 2 + (0.1,) * 10 + (0.5,) * 2
+
 
 def match_spans(text: Column, pattern: str, kind: str) -> Column:
     """Leftmost non-overlapping matches as an array of (start, kind, end, found).
@@ -82,14 +94,28 @@ def _codes(span: Column) -> Column:
     return F.transform(F.split(text, ""), lambda c: F.instr(span["alphabet"], c).cast("double"))
 
 
+def _ordinary(found: Column) -> Column:
+    """Log-likelihood of a string under the model of ordinary identifiers."""
+    table = lambda values: F.array(*map(F.lit, values))
+    shares, classes = table(map(math.log, _SHARES)), table(_CLASSES)
+    follows = table(math.log(x) for row in _FOLLOWS for x in row)
+    places = F.transform(F.split(F.translate(found, "-_", "+/"), ""),
+                         lambda c: F.instr(F.lit(_BASE64), c) - 1)
+    kinds = F.transform(places, lambda p: F.get(classes, p))
+    steps = F.zip_with(F.slice(kinds, 1, F.length(found) - 1), F.slice(kinds, 2, F.length(found) - 1),
+                       lambda a, b: F.get(follows, 4 * a + b))
+    return _sum(F.transform(places, lambda p: F.get(shares, p))) + _sum(steps) + math.log(1 / 4)
+
+
 def _sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
 
 
 def _tests(span: Column) -> Column:
-    """Standard scores of the three tests, and how far below ordinary text uniformity lies."""
-    return F.transform(F.array(F.struct(_codes(span).alias("x"), F.length(span["alphabet"])
-                                        .cast("double").alias("k"))), lambda s: _scores(s))[0]
+    """Standard scores of the three tests, and the evidence against an ordinary string."""
+    return F.transform(F.array(F.struct(
+        _codes(span).alias("x"), F.length(span["alphabet"]).cast("double").alias("k"),
+        _ordinary(span["found"]).alias("ordinary"))), lambda s: _scores(s))[0]
 
 
 def _scores(s: Column) -> Column:
@@ -109,12 +135,11 @@ def _scores(s: Column) -> Column:
     middle, variance = (k + 1) / 2, (k * k - 1) / 12
     serial = _sum(F.transform(pairs, lambda p: (p["a"] - middle) * (p["b"] - middle))) \
         / (variance * F.sqrt(n - 1))
-    # Under ordinary text the chance of equal pairs is q, with about this much spread.
-    q = F.greatest(F.lit(TEXT_COINCIDENCE), 2 / k)
-    equal = (squares - n) / (n * (n - 1))
-    by_text = (equal - q) / F.sqrt(2 * q * (1 - q) / (n * (n - 1)) + 4 * q * q / n * 0.25)
+    # An ordinary string has a log-likelihood ratio of r or more with a chance of at most exp(-r)
+    # times the highest density of that ratio among random strings.
+    evidence = -n * F.log(k) - s["ordinary"] - F.log(PEAK / F.sqrt(n))
     return F.struct(n.alias("n"), uniform.alias("uniform"), runs.alias("runs"),
-                    serial.alias("serial"), by_text.alias("by_text"))
+                    serial.alias("serial"), evidence.alias("evidence"))
 
 
 def _band(n: Column) -> Column:
@@ -122,20 +147,18 @@ def _band(n: Column) -> Column:
 
 
 def _limits(rows: DataFrame) -> dict[int, int]:
-    """Per length band, the highest score that holds the false-discovery rate.
+    """Per length band, the lowest score that holds the false-discovery rate.
 
-    ``rows`` has a score in tenths for each candidate. Chances come from the normal
-    distribution's tail, taken at the upper end of each tenth, so only counts are needed.
+    ``rows`` has a score in tenths for each candidate, rounded down, so only counts are needed.
     """
-    import math
-    counts = rows.groupBy("band", "score").count().collect()  # at most 6 bands of 200 scores
+    counts = rows.groupBy("band", "score").count().collect()  # at most 6 bands of 501 scores
     limits = {}
     for band in {r["band"] for r in counts}:
-        mine = sorted((r["score"], r["count"]) for r in counts if r["band"] == band)
+        mine = sorted(((r["score"], r["count"]) for r in counts if r["band"] == band), reverse=True)
         total, seen = sum(n for _, n in mine), 0
         for score, n in mine:
             seen += n
-            if 0.5 * math.erfc(-(score + 1) / 10 / math.sqrt(2)) * total <= FALSE_DISCOVERIES * seen:
+            if math.exp(-score / 10) * total <= FALSE_DISCOVERIES * seen:
                 limits[band] = score
     return limits
 
@@ -173,12 +196,12 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         "secrets")
     passed = lambda t: ((F.abs(t["uniform"]) < LIMIT) & (F.abs(t["runs"]) < LIMIT)
                         & (F.abs(t["serial"]) < LIMIT))
-    score = lambda t: F.floor(F.greatest(F.least(t["by_text"], F.lit(10.0)), F.lit(-10.0)) * 10)
+    score = lambda t: F.floor(F.greatest(F.least(t["evidence"], F.lit(50.0)), F.lit(0.0)) * 10)
     limits = _limits(tested.select(F.explode("free.t").alias("t"))
                      .select(_band(F.col("t.n")).alias("band"), score(F.col("t")).alias("score")))
-    most = F.array(*(F.lit(limits.get(band, -1000)) for band in range(len(BANDS) + 1)))
+    least = F.array(*(F.lit(limits.get(band, 1000)) for band in range(len(BANDS) + 1)))
     random = F.transform(F.filter("free", lambda s: passed(s["t"])
-                                  & (score(s["t"]) <= F.get(most, _band(s["t"]["n"])))),
+                                  & (score(s["t"]) >= F.get(least, _band(s["t"]["n"])))),
                          lambda s: F.struct(s["start"], s["kind"], s["end"], s["found"]))
     return tested.withColumn("random", random).select(
         F.col("doc").alias(id_col), "n_assign", "n_access", "n_hex",
