@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import os
 import random
 import zlib
@@ -92,6 +93,15 @@ def test_odd_texts_have_defined_quality(documents, odd_rows):
     assert found[6].kept and found[6].n_words == 60_000
 
 
+def test_encoded_text_is_rejected_alone_and_inside_prose(documents):
+    encoded = lambda size: base64.encodebytes(random.Random(size).randbytes(size)).decode()
+    rows = [(size, encoded(size)) for size in (3000, 9000, 30_000)]  # made up
+    rows += [(1, f"{prose(5, 3500)}\n{encoded(15_000)}"), (2, prose(5, 3500)), (3, prose(6, 160))]
+    found = {r.doc_id: r for r in quality_rules(documents(rows)).collect()}
+    assert not any(r.base_failed for k, r in found.items() if k != 3000)
+    assert {k for k, r in found.items() if r.kept} == {2, 3}
+
+
 def test_languages_of_unseen_texts(documents, odd_rows):
     known = {"xx": "aeioulnrst", "yy": "oukzwyjpgb"}
     rows = [(k, prose(k, 40, letters), lang) for k in range(80) for lang, letters in known.items()]

@@ -19,12 +19,15 @@ from tillroll.llm.text import text_bytes, windows, word_hashes
 from tillroll.sources.tables import read_table
 
 # From so many bytes on, compressed / raw size must lie in this band. Shorter texts
-# have no band: the compressor's fixed costs hide their content.
-BANDS = ((200, 0.30, 1.00), (800, 0.25, 0.85), (3200, 0.20, 0.78), (12800, 0.15, 0.75))
+# have no band: the compressor's fixed costs hide their content. Base64 in lines stays above
+# the upper limits from 800 bytes on (0.81 at 800, 0.79 at 1200, 0.76 from 4096), prose below
+# them; the densest, Chinese in UTF-8, has 0.77 at 800 and 0.72 at 1100.
+BANDS = ((200, 0.30, 1.00), (800, 0.25, 0.79), (1200, 0.25, 0.73), (3200, 0.20, 0.68),
+         (12800, 0.15, 0.65))
 CHUNK = 4096
 LEVEL = 3
 # A document fails if more than this share of its chunks lies outside their band.
-ODD_CHUNKS = 0.5
+ODD_CHUNKS = 0.2
 MIN_WORDS, MAX_REPEATED = 50, 50
 SYMBOLS = b"#*$%&|<>"
 _SPACES = bytes([9, 10, 11, 12, 13, 32])
