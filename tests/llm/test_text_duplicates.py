@@ -90,6 +90,14 @@ def test_passages_shared_by_documents(documents, odd_rows):
     assert all(abs(r.start_word - 70) <= 2 and 58 <= r.n_words <= 64 for r in found.values())
 
 
+def test_passage_held_twice_far_apart(documents):
+    passage = prose(510, 60)
+    rows = [(1, f"{passage} {prose(511, 90)}"),
+            (2, f"{prose(512, 80)} {passage} {prose(513, 300)} {passage} {prose(514, 50)}")]
+    found = repeated_passages(documents(rows)).collect()
+    assert sorted((r.doc_id, r.start_word) for r in found) == [(1, 0), (2, 80), (2, 440)]
+
+
 def test_leaks_with_replaced_words(spark, documents, odd_rows):
     items = [("a", prose(700, 40)), ("b", prose(701, 6)), ("c", None), (None, prose(702, 30)),
              ("d", prose(703, 30))]
