@@ -90,6 +90,19 @@ def test_passages_shared_by_documents(documents, odd_rows):
     assert all(abs(r.start_word - 70) <= 2 and 58 <= r.n_words <= 64 for r in found.values())
 
 
+def test_passages_with_replaced_words(documents):
+    words = [prose(520, 52).split(), prose(521, 240).split()]
+    changed = [list(w) for w in words]
+    changed[0][26] = "replaced"
+    changed[1][30::35] = ["replaced"] * len(changed[1][30::35])
+    texts = [words[0], changed[0], words[1], changed[1]]
+    rows = [(k, f"{prose(530 + k, 70)} {' '.join(text)} {prose(540 + k, 9)}")
+            for k, text in enumerate(texts)]
+    found = {r.doc_id: r for r in repeated_passages(documents(rows)).collect()}
+    assert {k: (r.start_word, r.n_words) for k, r in found.items()} == {
+        0: (70, 52), 1: (70, 52), 2: (70, 240), 3: (70, 240)}
+
+
 def test_passage_held_twice_far_apart(documents):
     passage = prose(510, 60)
     rows = [(1, f"{passage} {prose(511, 90)}"),
