@@ -38,8 +38,8 @@ from tillroll.sources.tables import read_table
 LENGTH = 200
 # Bytes in an anchor. The smallest of LENGTH - PIECE + 1 = 129 hashes is the anchor.
 PIECE = 72
-# Bytes of text that a task looks at together, and bytes whose suffixes it sorts together.
-SHARE, SORTED = 1 << 22, 1 << 19
+# Bytes of text that are hashed at once, and bytes whose suffixes are sorted at once.
+SHARE, SORTED = 1 << 19, 1 << 21
 # An anchor in more different surroundings than this is dealt out by single strings.
 MANY = 1500
 
@@ -105,24 +105,28 @@ def _stretch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """
     for batch in batches:
         texts = text_bytes(batch.column(2))
-        for part in portions([len(t) for t in texts], SHARE):
-            found = stretches(texts[part])
-            order = np.lexsort((found["content"], found["anchor"]))
-            found = {name: column[order] for name, column in found.items()}
-            if not len(order):
-                continue
-            new_anchor = np.append(True, np.diff(found["anchor"]) != 0)
-            new_content = new_anchor | np.append(True, np.diff(found["content"]) != 0)
-            content = np.cumsum(new_content) - 1
-            anchor = np.cumsum(new_anchor) - 1
-            known = np.bincount(content)[content] > 1
-            several = np.bincount(anchor, new_content)[anchor] > 1
-            # Of equal stretches the first takes part in further steps, the others are settled.
-            first = {name: column[new_content] for name, column in found.items()}
-            flags = [known[new_content], several[new_content], new_anchor[new_content]]
-            yield _rows(batch, part.start, first, flags)
-            rest = _joined({name: column[~new_content] for name, column in found.items()})
-            yield _rows(batch, part.start, rest, [np.full(len(rest["low"]), f) for f in (True, False, False)])
+        shares = [stretches(texts[part]) | {"before": part.start}
+                  for part in portions([len(t) for t in texts], SHARE)]
+        if not sum(len(share["low"]) for share in shares):
+            continue
+        for share in shares:
+            share["text"] += share.pop("before")
+        found = {name: np.concatenate([share[name] for share in shares]) for name in shares[0]}
+        del shares
+        order = np.lexsort((found["content"], found["anchor"]))
+        found = {name: column[order] for name, column in found.items()}
+        new_anchor = np.append(True, np.diff(found["anchor"]) != 0)
+        new_content = new_anchor | np.append(True, np.diff(found["content"]) != 0)
+        content = np.cumsum(new_content) - 1
+        anchor = np.cumsum(new_anchor) - 1
+        known = np.bincount(content)[content] > 1
+        several = np.bincount(anchor, new_content)[anchor] > 1
+        # Of equal stretches the first takes part in further steps, the others are settled.
+        first = {name: column[new_content] for name, column in found.items()}
+        flags = [known[new_content], several[new_content], new_anchor[new_content]]
+        yield _rows(batch, first, flags)
+        rest = _joined({name: column[~new_content] for name, column in found.items()})
+        yield _rows(batch, rest, [np.full(len(rest["low"]), f) for f in (True, False, False)])
 
 
 def _joined(found: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
@@ -135,9 +139,8 @@ def _joined(found: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
             for name, column in found.items()}
 
 
-def _rows(batch: pa.RecordBatch, offset: int, found: dict[str, np.ndarray],
-          flags: list[np.ndarray]) -> pa.RecordBatch:
-    number = pa.array(offset + found["text"])
+def _rows(batch: pa.RecordBatch, found: dict[str, np.ndarray], flags: list[np.ndarray]) -> pa.RecordBatch:
+    number = pa.array(found["text"])
     return pa.RecordBatch.from_arrays(
         [batch.column(0).take(number), batch.column(1).take(number),
          *(pa.array(found[k].astype(np.int32)) for k in ("low", "high")),

@@ -67,8 +67,9 @@ def suffix_order(data: np.ndarray, depth: int) -> np.ndarray:
     for byte in range(256):
         at = 0
         while at < len(induced[byte]):  # a run of this byte adds to the bucket being scanned
-            place(induced[byte][at])
-            at += 1
+            wave = np.concatenate(induced[byte][at:])
+            at = len(induced[byte])
+            place(wave)
         ordered += induced[byte]
         own = direct[borders[byte]:borders[byte + 1]]
         if len(own):
