@@ -36,8 +36,8 @@ SUPPORT, LONGEST, SHARDS = 30, 4, 8
 EXPLAINED = 80
 BEST = 2000
 UNKNOWN = "und"
-# Bytes of text that are worked on together.
-SHARE = 1 << 23
+# Bytes of text whose phrases are counted together, and whose words are hashed together.
+SHARE, HASHED = 1 << 22, 1 << 19
 # Phrases of one shard that are counted together, on average.
 BUCKET = 1 << 21
 # Size limits of the table of frequent phrases that tasks look up, in bits. Beyond the upper
@@ -53,12 +53,19 @@ _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 def word_runs(texts: list[bytes]) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
     """(all texts in lower case, (start, end) of each word, its hash, number of its piece)."""
-    data = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
-    inside = ~_GAP[data]
-    starts = np.flatnonzero(inside & ~np.append(False, inside[:-1]))
-    piece = np.cumsum(_BREAK[data], dtype=np.int32)[starts]
-    ends = np.flatnonzero(~inside & np.append(False, inside[:-1]))
-    return data.tobytes().lower(), np.column_stack((starts, ends)), piece_hashes(data, starts, inside, True), piece
+    runs, text, pieces = [], [], 0
+    at = 0
+    for part in portions([len(t) + 1 for t in texts], HASHED):
+        data = np.frombuffer(b"\n".join(texts[part]) + b"\n", np.uint8)
+        inside = ~_GAP[data]
+        starts = np.flatnonzero(inside & ~np.append(False, inside[:-1]))
+        ends = np.flatnonzero(~inside & np.append(False, inside[:-1]))
+        piece = np.cumsum(_BREAK[data], dtype=np.int32)
+        runs.append((np.column_stack((starts, ends)) + at, piece_hashes(data, starts, inside, True),
+                     piece[starts] + pieces))
+        text.append(data.tobytes().lower())
+        at, pieces = at + len(data), pieces + int(piece[-1])
+    return b"".join(text), *map(np.concatenate, zip(*runs))
 
 
 def phrase_hashes(words: np.ndarray, piece: np.ndarray, size: int,
