@@ -32,6 +32,12 @@ BAD = {
     "null code": GOOD.replace('"StockCode":"A"', '"StockCode":null'),
     "list as text": GOOD.replace(GOOD[GOOD.index("["):-1], '"none"'),
     "not json": "hello",
+    "closes a wrapper early": GOOD + '],"end":1} junk',
+    "closes the other wrapper": GOOD + ',"end":1} junk',
+    "two values": GOOD + "," + GOOD,
+    "text after the value": GOOD + " x",
+    "date beyond 64 bits of microseconds": GOOD.replace("1704067200000", "9223372036854775000"),
+    "date after the year 9999": GOOD.replace("1704067200000", "253402300800000"),
 }
 
 

@@ -6,8 +6,11 @@ data exactly as it arrived.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.functions import rules
 from tillroll.operators.warehouse import event_items
@@ -81,6 +84,46 @@ def preview(df: DataFrame, n: int = 20, order: list[str] | None = None) -> DataF
     return (df.orderBy(*order) if order else df).limit(n)
 
 
+def layer_preview(tables: dict[str, DataFrame], n: int = 5) -> DataFrame:
+    """The first ``n`` rows of every table in order of its first column, as JSON."""
+    heads = [preview(df, n, [f"`{df.columns[0]}`"]).select(F.lit(name).alias("TableName"),
+                                                       F.to_json(F.struct("*")).alias("Row"))
+             for name, df in tables.items()]
+    return reduce(DataFrame.unionByName, heads)
+
+
+def _exact_text(column: Column, kind: T.DataType) -> Column:
+    """Text that differs for different values of a column of any type."""
+    if isinstance(kind, (T.ArrayType, T.MapType, T.StructType)):
+        return F.when(column.isNotNull(), F.to_json(F.struct(column)))
+    return F.hex(column) if isinstance(kind, T.BinaryType) else column.cast("string")
+
+
+def column_catalog(tables: dict[str, DataFrame]) -> DataFrame:
+    """Type, rows, nulls and exact number of different values of every column of every table.
+
+    Each row gives one (table, column, value); equal ones are counted before the shuffle, and
+    one shuffle serves all columns of all tables, however the values are spread.
+    """
+    spark = next(iter(tables.values())).sparkSession if tables else SparkSession.active()
+    columns = spark.createDataFrame(
+        [(name, field.name, field.dataType.simpleString()) for name, df in tables.items() for field in df.schema],
+        "TableName string, ColumnName string, DataType string")
+    values = [df.select(F.lit(name).alias("TableName"), F.explode(F.array(*[
+        F.struct(F.lit(field.name).alias("ColumnName"),
+                 _exact_text(F.col(f"`{field.name}`"), field.dataType).alias("Value"))
+        for field in df.schema])).alias("c")) for name, df in tables.items() if df.columns]
+    if not values:
+        return columns.selectExpr("*", "0L AS Rows", "0L AS Nulls", "0L AS DistinctValues")
+    found = (reduce(DataFrame.unionByName, values).groupBy("TableName", "c.ColumnName", "c.Value")
+             .agg(F.count(F.lit(1)).alias("n")).groupBy("TableName", "ColumnName")
+             .agg(F.sum("n").alias("Rows"), F.sum(F.when(F.col("Value").isNull(), F.col("n"))).alias("Nulls"),
+                  F.count("Value").alias("DistinctValues")))
+    return columns.join(found, ["TableName", "ColumnName"], "left").na.fill(
+        0, ["Rows", "Nulls", "DistinctValues"])
+
+
+
 # Reference SQL (DuckDB) for the profiling reports over landed events.
 EVENT_ITEMS_SQL = """
 WITH items AS (

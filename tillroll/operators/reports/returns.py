@@ -3,13 +3,13 @@ Amount and its units minus its Quantity, so returns show as positive."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import money, percent
 from tillroll.functions.rules import UNKNOWN_CUSTOMER
 from tillroll.operators.reports.common import (ORDER, invoice_totals, levels, month_index,
-                                               month_spine, return_rows, sql_ratio)
+                                               month_spine, order_rows, return_rows, sql_ratio)
 from tillroll.operators.reports.rfm import RFM_BASE_SQL
 from tillroll.operators.warehouse import LEDGER_SQL
 
@@ -92,6 +92,45 @@ def cancelled_invoices(ledger: DataFrame, unit_threshold: int = HIGH_VOLUME_UNIT
                       (-F.col("Units") >= unit_threshold).alias("HighVolume"))
 
 
+def refund_check(ledger: DataFrame) -> DataFrame:
+    """Every returned line with the sale it reverses: the customer's latest earlier order of
+    the product, and how much more was refunded than paid then.
+
+    Sales are brought to one row per customer, product and order. The latest one is looked
+    up within the day of the return first, then among the last sales of earlier days. So a
+    customer who buys and returns one product all the time is spread over as many tasks as
+    there are days. Lines without an identified customer or product have no sale.
+    """
+    key = ["CustomerId", "StockCode"]
+    known = (F.col("CustomerId") != UNKNOWN_CUSTOMER) & F.col("StockCode").isNotNull()
+    line = F.struct("InvoiceNo", "UnitPrice", (-F.col("Quantity").cast("long")).alias("Units"),
+                    (-F.col("Amount")).alias("Value"))
+    sales = (order_rows(ledger).filter(known & (F.col("Quantity") > 0))
+             .groupBy(*key, "InvoiceDate", "InvoiceNo").agg(F.max("UnitPrice").alias("Price"))
+             .select(*key, "InvoiceDate", F.struct("InvoiceDate", "InvoiceNo", "Price").alias("Sale")))
+    returned = return_rows(ledger).select(*key, "InvoiceDate", line.alias("Line"))
+    moments = (sales.withColumn("Line", F.lit(None).cast(returned.schema["Line"].dataType))
+               .unionByName(returned.filter(known), allowMissingColumns=True)
+               .withColumn("Day", F.to_date("InvoiceDate")).checkpoint())
+    in_day = Window.partitionBy(*key, "Day").orderBy("InvoiceDate")
+    earlier_days = Window.partitionBy(*key).orderBy("Day").rowsBetween(Window.unboundedPreceding, -1)
+    days = (moments.groupBy(*key, "Day").agg(F.max("Sale").alias("Last"))
+            .withColumn("Before", F.max("Last").over(earlier_days)).filter("Before IS NOT NULL"))
+    traced = (moments.withColumn("Sale", F.max("Sale").over(in_day)).filter("Line IS NOT NULL")
+              .join(days.select(*key, "Day", "Before"), [*key, "Day"], "left")
+              .withColumn("Sale", F.coalesce("Sale", "Before")))
+    rows = traced.select(*key, "InvoiceDate", "Line", "Sale").unionByName(
+        returned.filter(~F.coalesce(known, F.lit(False))), allowMissingColumns=True)
+    above = F.col("Line.UnitPrice") - F.col("Sale.Price")
+    excess = F.when((above > 0) & (F.col("Line.Units") > 0), F.col("Line.Units") * above).otherwise(0)
+    return rows.select(
+        "Line.InvoiceNo", "StockCode", "CustomerId", "Line.Units",
+        money(F.col("Line.Value")).alias("RefundValue"),
+        F.col("Sale.InvoiceNo").alias("SaleInvoiceNo"), F.col("Sale.Price").cast("double").alias("SalePrice"),
+        F.datediff(F.to_date("InvoiceDate"), F.to_date("Sale.InvoiceDate")).alias("DaysSinceSale"),
+        F.when(F.col("Sale").isNotNull(), money(excess)).alias("ExcessRefund"))
+
+
 def revenue_loss(ledger: DataFrame, scores: DataFrame) -> DataFrame:
     """Returned value by country and by RFM segment ('Unscored' when not scored)."""
     inv = invoice_totals(return_rows(ledger))
@@ -172,3 +211,21 @@ SELECT 'Country' AS Dimension, Country AS Value, CAST(round(sum(rv), 2) AS DOUBL
 UNION ALL
 SELECT 'Segment', Segment, CAST(round(sum(rv), 2) AS DOUBLE), count(*) FROM t GROUP BY 2
 """
+
+REFUND_CHECK_SQL = LEDGER_SQL + """
+, sales AS (SELECT CustomerId, StockCode, InvoiceNo, InvoiceDate, max(UnitPrice) AS Price FROM ledger
+            WHERE OrderType = 'Order' AND Quantity > 0 AND CustomerId <> 'Unknown' AND StockCode IS NOT NULL
+            GROUP BY ALL)
+, r AS MATERIALIZED (SELECT *, row_number() OVER () AS id FROM ledger WHERE OrderType = 'Cancellation')
+, m AS (SELECT * FROM (
+          SELECT r.id, s.*, row_number() OVER (PARTITION BY r.id ORDER BY s.InvoiceDate DESC, s.InvoiceNo DESC) AS rn
+          FROM r JOIN sales s ON s.CustomerId = r.CustomerId AND s.StockCode = r.StockCode
+                             AND s.InvoiceDate <= r.InvoiceDate) WHERE rn = 1)
+SELECT r.InvoiceNo, r.StockCode, r.CustomerId, CAST(-r.Quantity AS BIGINT) AS Units,
+       CAST(round(-r.Amount, 2) AS DOUBLE) AS RefundValue, m.InvoiceNo AS SaleInvoiceNo,
+       CAST(m.Price AS DOUBLE) AS SalePrice,
+       CAST(date_diff('day', CAST(m.InvoiceDate AS DATE), CAST(r.InvoiceDate AS DATE)) AS INTEGER) AS DaysSinceSale,
+       CASE WHEN m.id IS NULL THEN NULL WHEN r.UnitPrice > m.Price AND r.Quantity < 0
+            THEN CAST(round(-r.Quantity * (r.UnitPrice - m.Price), 2) AS DOUBLE) ELSE 0 END AS ExcessRefund
+FROM r LEFT JOIN m ON m.id = r.id
+"""

@@ -15,13 +15,13 @@ from tillroll.operators import warehouse
 from tillroll.operators import ingest, models, profiling
 from tillroll.operators.reports import (baskets, customers, geography, products, returns, rfm,
                                         sales, seasonality)
-from tillroll.plans import gold, silver
+from tillroll.plans import accounting, gold, silver
 from tillroll.plans import ingest as ingest_jobs
 from tillroll.streaming import assembly, landing, summary
 from tillroll.session import run_dir
 from tillroll.sources import messages
 from tillroll.sources.storage import read_bronze, write_bronze
-from tillroll.sources.tables import read_table, scan_lines, table_path
+from tillroll.sources.tables import load_layer, read_table, scan_lines, table_path
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -169,6 +169,11 @@ def return_drilldown(spark: SparkSession, tables_dir: str) -> DataFrame:
     return returns.return_drilldown(ledger_of(spark, tables_dir))
 
 
+def refund_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returned lines with the sale each reverses and what was refunded above its price."""
+    return returns.refund_check(ledger_of(spark, tables_dir))
+
+
 def cancelled_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return returns.cancelled_invoices(ledger_of(spark, tables_dir))
 
@@ -302,6 +307,36 @@ def build_silver_star(spark: SparkSession, tables_dir: str) -> DataFrame:
     return silver.build_silver_star(spark, events(spark, tables_dir), run_dir(spark, "silver"))
 
 
+def _silver_layer(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """Build the silver layer, then find its tables in storage without naming them."""
+    root = run_dir(spark, "silver-layer")
+    silver.build_silver_star(spark, events(spark, tables_dir), root)
+    return load_layer(spark, root)
+
+
+def silver_layer_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Type, nulls and number of different values of every column of the silver layer."""
+    return profiling.column_catalog(_silver_layer(spark, tables_dir))
+
+
+def silver_layer_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first rows of every table of the silver layer, for a look at what it holds."""
+    return profiling.layer_preview(_silver_layer(spark, tables_dir))
+
+
+def build_gold_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the star, then the nine gold tables behind the dashboards from it."""
+    root = run_dir(spark, "gold-layer")
+    silver.build_silver_star(spark, events(spark, tables_dir), root)
+    return gold.build_gold_layer(spark, root, _table(spark, tables_dir, "country_regions"))
+
+
+def topic_to_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topic records through all layers to the sales summary, with an account of each."""
+    return accounting.topic_to_gold(spark, _table(spark, tables_dir, "event_messages"),
+                                    run_dir(spark, "topic-to-gold"))
+
+
 def event_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warehouse.event_items(events(spark, tables_dir))
 

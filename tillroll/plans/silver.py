@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import warehouse
 from tillroll.operators.warehouse import DETAIL_COLUMNS
 from tillroll.sources.schemas import STAR_TABLES
-from tillroll.sources.storage import read_silver, write_silver
+from tillroll.sources.storage import read_silver, replace_tables, silver_path, write_silver
 
 
 def star_row_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -32,7 +32,7 @@ def rebuild_table(rows: DataFrame, root: str, table: str) -> DataFrame:
 
 
 def build_silver_star(spark: SparkSession, events: DataFrame, root: str) -> DataFrame:
-    """Rebuild and overwrite all five star tables from bronze events.
+    """Rebuild and replace all five star tables from bronze events.
 
     Bronze is read once into a checkpoint that both dimensions use; its distinct order
     and cancellation events (one shuffle) are checkpointed for the three facts.
@@ -40,11 +40,16 @@ def build_silver_star(spark: SparkSession, events: DataFrame, root: str) -> Data
     events = events.select(*warehouse.EVENT_COLUMNS).checkpoint()
     distinct = warehouse.star_events(events).checkpoint()
     star = warehouse.build_star(events, distinct)
-    for name in STAR_TABLES:
-        write_silver(star[name], root, name)
+    replace_star(star, root)
     return star_row_counts(spark, root)
 
 
+def replace_star(star: dict[str, DataFrame], root: str) -> None:
+    """Put all five tables in place of the stored ones, together."""
+    replace_tables(root, {silver_path("", name).lstrip("/"): star[name] for name in STAR_TABLES},
+                   lambda df, path: df.write.parquet(path))
+
+
 def load_star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {t: read_silver(spark, root, t) for t in STAR_TABLES}
 
@@ -84,8 +89,5 @@ def upsert_star_increment(spark: SparkSession, root: str, landed: DataFrame,
                    .select(*star["fact_order_detail"].columns))
     merged["fact_order_detail"] = kept_detail.unionByName(fresh["fact_order_detail"])
 
-    # The merged tables read the tables they replace; checkpoint them first so
-    # the overwrite never reads a half-written folder.
-    for name in STAR_TABLES:
-        write_silver(merged[name].checkpoint(), root, name)
+    replace_star(merged, root)
     return star_row_counts(spark, root)

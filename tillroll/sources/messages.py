@@ -31,6 +31,9 @@ _TYPED = T.StructType([
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT,
                  "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Milliseconds of the years 1 to 9999, the range of a timestamp.
+DATE_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
+
 DECODED_COLUMNS = EVENT_COLUMNS + ["partition", "offset", "timestamp"]
 QUARANTINE_COLUMNS = ["partition", "offset", "value", "Reason"]
 
@@ -44,12 +47,14 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     """Add the typed event ``_t`` and ``Reason`` (NULL for a well-formed record).
 
     The parser stops after the first JSON value, so what follows it in a record would go
-    unseen. As the only element of an array, with a field behind it, the value must be
-    complete and alone. ``inline`` keeps the optimizer from repeating the parses.
+    unseen. Therefore the value must also parse as the only element of an array and as the
+    value of a field, each with another field behind it: text that closes one of the two
+    wrappers early breaks the other. ``inline`` keeps the optimizer from repeating the parses.
     """
-    whole = F.from_json(F.concat(F.lit('{"v":['), "value", F.lit('],"end":1}')),
-                        "v array<string>, end int")
-    alone = (F.size(whole["v"]) == 1) & (whole["end"] == 1)
+    element = F.from_json(F.concat(F.lit('{"v":['), "value", F.lit('],"end":1}')),
+                          "v array<string>, end int")
+    field = F.from_json(F.concat(F.lit('{"v":'), "value", F.lit(',"end":1}')), "v string, end int")
+    alone = (F.size(element["v"]) == 1) & (element["end"] == 1) & (field["end"] == 1)
     parsed = messages.select("*", F.inline(F.array(F.struct(
         F.from_json("value", _TYPED, _JSON_OPTIONS).alias("_t"),
         F.coalesce(alone, F.lit(False)).alias("_alone")))))
@@ -62,6 +67,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
               .when(t["Country"].isNull(), F.lit("missing Country"))
               .when(t["OrderList"].isNull(), F.lit("missing OrderList"))
               .when(t["InvoiceDate"].isNull(), F.lit("missing InvoiceDate"))
+              .when(~t["InvoiceDate"].between(*DATE_RANGE), F.lit("InvoiceDate out of range"))
               .when(F.exists(t["OrderList"], _bad_item), F.lit("malformed item")))
     return parsed.withColumn("Reason", reason).drop("_alone")
 

@@ -1,11 +1,14 @@
 """Writers for the bronze, silver and gold layers.
 
-Every writer overwrites whole tables or partitions, so a rerun over the same
+Every writer replaces whole tables or partitions, so a rerun over the same
 input leaves the same files' contents; nothing appends blindly.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
@@ -36,11 +39,54 @@ def read_silver(spark: SparkSession, root: str, table: str, version: str = "v1")
     return spark.read.parquet(silver_path(root, table, version))
 
 
-def write_gold(df: DataFrame, root: str, domain: str, table: str) -> str:
-    """Overwrite a CSV table with a header row; returns its path."""
-    path = gold_path(root, domain, table)
-    df.write.mode("overwrite").option("header", "true").csv(path)
-    return path
+# CSV that gives back every text: quotes doubled, line breaks and blanks kept.
+CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+               "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+
+
+def write_gold(df: DataFrame, root: str, domain: str, table: str) -> DataFrame:
+    """Overwrite a CSV table with a header row; returns it as read back."""
+    write_csv(df, gold_path(root, domain, table))
+    return read_gold(df, root, domain, table)
+
+
+def read_gold(like: DataFrame, root: str, domain: str, table: str) -> DataFrame:
+    """A stored CSV table with the columns and types of ``like``."""
+    # Nothing between two commas is NULL, two quotes are an empty text. The reader tells them
+    # apart if NULL has a name of its own, which the files never hold.
+    reader = like.sparkSession.read.schema(like.schema).options(**CSV_OPTIONS, nullValue="\0")
+    return reader.csv(gold_path(root, domain, table))
+
+
+def replace_tables(root: str, tables: dict[str, DataFrame],
+                   write: Callable[[DataFrame, str], None]) -> None:
+    """Write tables (by their path under ``root``) to a new folder, then move them all in place.
+
+    If writing fails or stops, the old tables are whole and still in place. New tables may read
+    the ones they replace. Replaced tables move to ``<root>/replaced/<run>``, from where they
+    can be restored; nothing is deleted.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    run, root = uuid.uuid4().hex, root.rstrip("/")
+    for path, df in tables.items():
+        write(df, f"{root}/incoming/{run}/{path}")
+    to_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = to_path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def move(source: str, target: str) -> None:
+        files.mkdirs(to_path(target).getParent())
+        if not files.rename(to_path(source), to_path(target)):
+            raise OSError(f"could not move {source} to {target}")
+
+    for path in tables:
+        if files.exists(to_path(f"{root}/{path}")):
+            move(f"{root}/{path}", f"{root}/replaced/{run}/{path}")
+        move(f"{root}/incoming/{run}/{path}", f"{root}/{path}")
 
 
 def with_year(events: DataFrame) -> DataFrame:

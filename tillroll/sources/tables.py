@@ -60,8 +60,11 @@ def list_tables(spark: SparkSession, root: str) -> list[str]:
 
 
 def load_layer(spark: SparkSession, root: str, layer: str = "silver", version: str = "v1",
-               names: list[str] | None = None) -> dict[str, DataFrame]:
-    """Every table (or the named ones) of a layer, as ``<root>/<layer>/<table>/<version>``."""
+               names: list[str] | None = None, views: bool = False) -> dict[str, DataFrame]:
+    """Every table (or the named ones) of a layer, found as ``<root>/<layer>/<table>/<version>``.
+
+    With ``views`` each is also registered under its name, for SQL.
+    """
     base = f"{root.rstrip('/')}/{layer}"
     wanted = names if names is not None else list_tables(spark, base)
-    return {n: spark.read.parquet(f"{base}/{n}/{version}") for n in wanted}
+    return {n: load_table(spark, f"{base}/{n}/{version}", n if views else None) for n in wanted}
