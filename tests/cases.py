@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tillroll.operators import ingest, profiling, warehouse
+from tillroll.operators import history, ingest, profiling, warehouse
 from tillroll.operators.reports import (baskets, customers, geography, products, returns, rfm,
                                         sales, seasonality)
 from tillroll.plans import catalog, gold
@@ -40,6 +40,7 @@ WITH_SQL = {
     "cancelled_invoices": (catalog.cancelled_invoices, returns.CANCELLED_INVOICES_SQL),
     "refund_check": (catalog.refund_check, returns.REFUND_CHECK_SQL),
     "build_gold_layer": (catalog.build_gold_layer, gold.GOLD_LAYER_SQL),
+    "dim_product_history": (catalog.dim_product_history, history.PRODUCT_HISTORY_SQL),
     "revenue_loss": (catalog.revenue_loss, returns.REVENUE_LOSS_SQL),
     "basket_kpis": (catalog.basket_kpis, baskets.BASKET_KPIS_SQL),
     "product_pairs": (catalog.product_pairs, baskets.PRODUCT_PAIRS_SQL),

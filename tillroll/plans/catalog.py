@@ -8,11 +8,13 @@ shared folder (``spark.checkpoint.dir``) and return what they read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import warehouse
-from tillroll.operators import ingest, models, profiling
+from tillroll.operators import ingest, models, profiling, retention
 from tillroll.operators.reports import (baskets, customers, geography, products, returns, rfm,
                                         sales, seasonality)
 from tillroll.plans import accounting, gold, silver
@@ -448,9 +450,33 @@ def upsert_star_increment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return silver.upsert_star_increment(spark, root, before, after)
 
 
+def dim_product_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the names of products up to the boundary, then merge the later events."""
+    ev = events(spark, tables_dir)
+    cut = F.lit(INCREMENT_FROM).cast("timestamp")
+    before, after = ev.filter(F.col("InvoiceDate") < cut), ev.filter(F.col("InvoiceDate") >= cut)
+    root = run_dir(spark, "product-history")
+    silver.update_product_history(spark, root, before)
+    return silver.update_product_history(spark, root, before, after)
+
+
+def period_customer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, customers and products of every period and country from monthly summaries."""
+    return gold.period_customer_counts(spark, run_dir(spark, "periods"), ledger_of(spark, tables_dir))
+
+
 # Models
 
 
+# The date from which on repeat purchases are predicted, UTC.
+PREDICT_FROM = dt.datetime(2025, 9, 1)
+
+
+def repeat_purchase_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chance that each customer orders again within three months."""
+    return retention.repeat_purchase(ledger_of(spark, tables_dir), PREDICT_FROM)
+
+
 def demand_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.demand_model(ledger_of(spark, tables_dir))
 

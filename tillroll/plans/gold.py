@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import warehouse
-from tillroll.operators.reports import (baskets, customers, geography, products, returns, rfm, sales,
-                                        seasonality)
+from tillroll.operators.reports import (baskets, customers, geography, periods, products, returns, rfm,
+                                        sales, seasonality)
 from tillroll.plans.silver import load_star
 from tillroll.sources.storage import gold_path, read_gold, replace_tables, write_csv, write_gold
 
@@ -67,6 +67,13 @@ def build_gold_layer(spark: SparkSession, root: str, regions: DataFrame) -> Data
         for name, report in reports.items()])
 
 
+def period_customer_counts(spark: SparkSession, root: str, ledger: DataFrame) -> DataFrame:
+    """Store the monthly summaries (sketches, hence Parquet), then answer all periods from them."""
+    path = gold_path("", "periods", "monthly_counts").lstrip("/")
+    replace_tables(root, {path: periods.monthly_counts(ledger)}, lambda df, folder: df.write.parquet(folder))
+    return periods.period_counts(spark.read.parquet(f"{root}/{path}"))
+
+
 _REPORT_SQL = {
     "fact_sales_summary": sales.SALES_SUMMARY_SQL,
     "customer_lifetime_value": customers.CUSTOMER_LIFETIME_VALUE_SQL,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import warehouse
+from tillroll.operators import history, warehouse
 from tillroll.operators.warehouse import DETAIL_COLUMNS
 from tillroll.sources.schemas import STAR_TABLES
 from tillroll.sources.storage import read_silver, replace_tables, silver_path, write_silver
@@ -91,3 +91,15 @@ def upsert_star_increment(spark: SparkSession, root: str, landed: DataFrame,
 
     replace_star(merged, root)
     return star_row_counts(spark, root)
+
+
+def update_product_history(spark: SparkSession, root: str, landed: DataFrame,
+                           increment: DataFrame | None = None) -> DataFrame:
+    """Build silver/dim_product_history/v1 from landed events, or merge an increment into it."""
+    table = "dim_product_history"
+    if increment is None:
+        rows = history.product_history(landed)
+    else:
+        rows = history.merge_history(read_silver(spark, root, table), landed, increment)
+    replace_tables(root, {silver_path("", table).lstrip("/"): rows}, lambda df, path: df.write.parquet(path))
+    return read_silver(spark, root, table)
