@@ -18,6 +18,7 @@ belong to ``und``. Repeated rows count each time.
 from __future__ import annotations
 
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
 
@@ -38,6 +39,8 @@ BEST = 2000
 UNKNOWN = "und"
 # Bytes of text whose phrases are counted together, and whose words are hashed together.
 SHARE, HASHED = 1 << 22, 1 << 19
+# Phrases whose counts a task adds up before it passes them on.
+HELD = 400_000
 # Phrases of one shard that are counted together, on average.
 BUCKET = 1 << 21
 # Size limits of the table of frequent phrases that tasks look up, in bits. Beyond the upper
@@ -158,53 +161,73 @@ def _locally_frequent(least: int):
     def frequent(rows: pa.Table) -> pa.Table:
         keys, n = (np.frombuffer(b"".join(rows[c].to_pylist()), np.uint32) for c in ("keys", "counts"))
         keys, number = np.unique(keys, return_inverse=True)
-        keys = keys[np.bincount(number, n, len(keys)) >= least].astype(np.int64)
-        return pa.table({"key": keys})
+        total = np.bincount(number, n, len(keys)).astype(np.int64)
+        whole = (rows["bucket"][0].as_py() << 32) | keys[total >= least].astype(np.int64)
+        return pa.table({"key": whole, "n": total[total >= least]})
 
     return frequent
 
 
 def _candidates(docs: DataFrame, support: int, longest: int) -> Broadcast:
-    """Look-up table of all phrases that are frequent in at least one shard."""
+    """Look-up table of all phrases that are frequent in at least one shard.
+
+    In the other shards a phrase occurs less often than the lowered support. If even that many
+    times more would not make it frequent, it is no candidate.
+    """
     context = docs.sparkSession.sparkContext
     tokens = stored(docs.mapInArrow(_tokens, "shard int, lang string, words binary"), "tokens")
     total = tokens.agg(F.sum(F.octet_length("words"))).first()[0] or 0
     buckets = 1 + total // (4 * SHARDS * BUCKET)
-    shorter, found = None, []
+    shorter, found, least = None, [], -(-support // SHARDS)
+    most = F.sum("n") + (least - 1) * (SHARDS - F.count(F.lit(1)))
     for size in range(1, longest + 1):
         counts = tokens.mapInArrow(_local_counts(size, shorter, buckets),
                                    "shard int, bucket bigint, keys binary, counts binary")
-        found.append(stored(counts.groupBy("shard", "bucket").applyInArrow(
-            _locally_frequent(-(-support // SHARDS)), "key bigint").distinct(), f"frequent-{size}"))
+        local = counts.groupBy("shard", "bucket").applyInArrow(_locally_frequent(least), "key bigint, n bigint")
+        found.append(stored(local.groupBy("key").agg(most.alias("most")).filter(F.col("most") >= support)
+                            .select("key"), f"frequent-{size}"))
         shorter = context.broadcast(Frequent(found[-1]))
     return context.broadcast(Frequent(reduce(DataFrame.unionByName, found)))
 
 
 def _exact_counts(candidates: Broadcast, longest: int):
-    """(lang, size, phrase, n) of all candidates; size 0 counts all words."""
+    """(lang, size, phrase, n) of all candidates; size 0 counts all words.
+
+    Counts are added up in the task until ``HELD`` phrases are at hand.
+    """
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for language, texts in _by_language(batch):
-                text, places, words, piece = word_runs(texts)
-                sizes, phrases, numbers = [np.zeros(1, np.int32)], [""], [np.array([len(words)])]
-                for size in range(1, longest + 1):
-                    at, keys = phrase_hashes(_short(words), piece, size, language)
-                    at = at[candidates.value.has(keys)]
-                    whole = np.zeros(len(at), np.uint64)
-                    for k in range(size):
-                        whole = mixed(whole * _STEP + words[at + k])
-                    _, first, n = np.unique(whole, return_index=True, return_counts=True)
-                    for begin, end in zip(places[at[first], 0].tolist(), places[at[first] + size - 1, 1].tolist()):
-                        phrases.append(b" ".join(text[begin:end].split()).decode())
-                    sizes.append(np.full(len(n), size, np.int32))
-                    numbers.append(n)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([language] * len(phrases)), pa.array(np.concatenate(sizes)),
-                     pa.array(phrases), pa.array(np.concatenate(numbers))], ["lang", "size", "phrase", "n"])
+        held = defaultdict(dict)
+        for language, texts in (part for batch in batches for part in _by_language(batch)):
+            text, places, words, piece = word_runs(texts)
+            held[language, 0][""] = held[language, 0].get("", 0) + len(words)
+            for size in range(1, longest + 1):
+                at, keys = phrase_hashes(_short(words), piece, size, language)
+                at = at[candidates.value.has(keys)]
+                whole = np.zeros(len(at), np.uint64)
+                for k in range(size):
+                    whole = mixed(whole * _STEP + words[at + k])
+                _, first, n = np.unique(whole, return_index=True, return_counts=True)
+                found = held[language, size]
+                for begin, end, times in zip(places[at[first], 0].tolist(),
+                                             places[at[first] + size - 1, 1].tolist(), n.tolist()):
+                    phrase = b" ".join(text[begin:end].split())
+                    found[phrase] = found.get(phrase, 0) + times
+            if sum(map(len, held.values())) > HELD:
+                yield from _counted(held)
+                held.clear()
+        yield from _counted(held)
 
     return counts
 
 
+def _counted(held: dict[tuple[str, int], dict]) -> Iterator[pa.RecordBatch]:
+    for (language, size), found in held.items():
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([language] * len(found), pa.string()), pa.array([size] * len(found), pa.int32()),
+             pa.array(list(found), pa.binary() if size else pa.string()).cast(pa.string()),
+             pa.array(list(found.values()), pa.int64())], ["lang", "size", "phrase", "n"])
+
+
 def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
                   support: int = SUPPORT, longest: int = LONGEST) -> DataFrame:
     """All phrases of up to ``longest`` words that occur ``support`` times in a language:
