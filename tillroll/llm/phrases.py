@@ -38,9 +38,9 @@ EXPLAINED = 80
 BEST = 2000
 UNKNOWN = "und"
 # Bytes of text whose phrases are counted together, and whose words are hashed together.
-SHARE, HASHED = 1 << 22, 1 << 19
+SHARE, HASHED = 1 << 21, 1 << 19
 # Phrases whose counts a task adds up before it passes them on.
-HELD = 400_000
+HELD = 150_000
 # Phrases of one shard that are counted together, on average.
 BUCKET = 1 << 21
 # Size limits of the table of frequent phrases that tasks look up, in bits. Beyond the upper
@@ -135,12 +135,12 @@ def _local_counts(size: int, shorter: Broadcast | None, buckets: int):
     counted together, which can only make them candidates.
     """
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            tokens = np.frombuffer(row["words"], np.uint32)
+        for shard, language, stored_words in (row for batch in batches for row in zip(*batch.columns)):
+            tokens = np.frombuffer(stored_words.as_buffer(), np.uint32)  # read in place
             words, piece = tokens[tokens > 0].astype(np.uint64), np.cumsum(tokens == 0)[tokens > 0]
-            at, keys = phrase_hashes(words, piece, size, row["lang"])
+            at, keys = phrase_hashes(words, piece, size, language.as_py())
             if shorter is not None:
-                part, part_keys = phrase_hashes(words, piece, size - 1, row["lang"])
+                part, part_keys = phrase_hashes(words, piece, size - 1, language.as_py())
                 frequent = np.zeros(len(words), bool)
                 frequent[part] = shorter.value.has(part_keys)
                 keys = keys[frequent[at] & frequent[at + 1]]
@@ -149,7 +149,7 @@ def _local_counts(size: int, shorter: Broadcast | None, buckets: int):
             borders = np.searchsorted(keys, np.arange(buckets + 1, dtype=np.uint64) << np.uint64(32))
             pairs = [(k, slice(*borders[k:k + 2])) for k in range(buckets) if borders[k] < borders[k + 1]]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([row["shard"]] * len(pairs), pa.int32()), pa.array([k for k, _ in pairs], pa.int64()),
+                [pa.array([shard.as_py()] * len(pairs), pa.int32()), pa.array([k for k, _ in pairs], pa.int64()),
                  pa.array([keys[p].astype(np.uint32).tobytes() for _, p in pairs], pa.binary()),
                  pa.array([n[p].astype(np.uint32).tobytes() for _, p in pairs], pa.binary())],
                 ["shard", "bucket", "keys", "counts"])
