@@ -42,7 +42,7 @@ SHARE, HASHED = 1 << 21, 1 << 19
 # Phrases whose counts a task adds up before it passes them on.
 HELD = 150_000
 # Phrases of one shard that are counted together, on average.
-BUCKET = 1 << 21
+BUCKET = 1 << 18
 # Size limits of the table of frequent phrases that tasks look up, in bits. Beyond the upper
 # one it lets more rare phrases through to the exact count; results stay the same.
 FEWEST_BITS, MOST_BITS = 1 << 20, 1 << 30
