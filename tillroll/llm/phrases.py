@@ -24,6 +24,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -108,11 +109,14 @@ class Frequent:
 
 
 def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, list[bytes]]]:
-    texts = text_bytes(batch.column(1))
+    """Texts of one language at a time; only a portion of the batch is unpacked at once."""
     languages = [UNKNOWN if x is None else x for x in batch.column(0).to_pylist()]
-    for part in portions([len(t) for t in texts], SHARE):
+    sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_pylist()
+    for part in portions(sizes, SHARE):
+        texts = text_bytes(batch.column(1).slice(part.start, part.stop - part.start))
         for language in sorted(set(languages[part])):
-            yield language, [t for t, other in zip(texts[part], languages[part]) if other == language]
+            yield language, [t for t, other in zip(texts, languages[part]) if other == language]
+    pa.default_memory_pool().release_unused()
 
 
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
