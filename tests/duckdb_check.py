@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["invoice_lines", "invoice_events", "event_messages", "product_costs",
-          "country_regions"]
+          "country_regions", "stock_deliveries", "exchange_rates"]
 
 
 def data_dir(sf: str) -> str:

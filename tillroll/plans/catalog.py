@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import warehouse
 from tillroll.operators import ingest, models, profiling, retention
-from tillroll.operators.reports import (baskets, customers, geography, products, returns, rfm,
-                                        sales, seasonality)
+from tillroll.operators.reports import (baskets, customers, geography, journeys, products, returns,
+                                        rfm, sales, seasonality, stock)
 from tillroll.plans import accounting, gold, silver
 from tillroll.plans import ingest as ingest_jobs
 from tillroll.streaming import assembly, landing, summary
@@ -125,6 +125,11 @@ def product_return_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return products.product_return_rate(ledger_of(spark, tables_dir))
 
 
+def monthly_gross_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stock.monthly_gross_profit(ledger_of(spark, tables_dir), _table(spark, tables_dir, "stock_deliveries"),
+                                      _table(spark, tables_dir, "exchange_rates"))
+
+
 def product_pareto(spark: SparkSession, tables_dir: str) -> DataFrame:
     return products.product_pareto(ledger_of(spark, tables_dir))
 
@@ -206,6 +211,10 @@ def pair_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 # seasonality reports over the ledger
 
 
+def next_order_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journeys.next_order_patterns(ledger_of(spark, tables_dir))
+
+
 def revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return seasonality.revenue_forecast(ledger_of(spark, tables_dir))
 
