@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.rules import UNKNOWN_CUSTOMER
 from tillroll.operators.reports.common import order_rows, ranked
+from tillroll.sources.storage import stored
 
 # Patterns start at this share of all baskets, or more.
 MIN_SUPPORT = 0.02
@@ -51,18 +52,18 @@ def frequent_steps(items: DataFrame, least: int) -> DataFrame:
     steps = beside.unionByName(following).select("at", "newest", "later", "item", "to")
     frequent = (steps.groupBy("newest", "later", "item").agg(F.count("*").alias("n"))
                 .filter(F.col("n") >= least).drop("n"))
-    return steps.join(frequent, ["newest", "later", "item"], "left_semi").checkpoint()
+    return stored(steps.join(frequent, ["newest", "later", "item"], "left_semi"), "patterns")
 
 
 def next_order_patterns(ledger: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
     """Every pattern of two or more sets that starts at ``min_support`` of all baskets or more."""
-    baskets = customer_baskets(ledger).checkpoint()
+    baskets = stored(customer_baskets(ledger), "patterns")
     n = baskets.count()
     least = max(1, math.ceil(Fraction(str(min_support)) * n))
     items = baskets.select("at", "CustomerId", F.explode("products").alias("item"))
-    single = (items.groupBy("item").agg(F.count("*").alias("n")).filter(F.col("n") >= least)
-              .select(F.monotonically_increasing_id().alias("id"), "item").checkpoint())
-    items = items.join(single, "item").checkpoint()
+    single = stored(items.groupBy("item").agg(F.count("*").alias("n")).filter(F.col("n") >= least)
+                    .select(F.monotonically_increasing_id().alias("id"), "item"), "patterns")
+    items = stored(items.join(single, "item"), "patterns")
     steps = frequent_steps(items, least)
     # One row per pattern and basket it starts at: its last basket and the product it grew by.
     starts = items.withColumnRenamed("item", "newest")
@@ -71,18 +72,21 @@ def next_order_patterns(ledger: DataFrame, min_support: float = MIN_SUPPORT) ->
         F.concat(F.slice("Pattern", F.lit(1), F.size("Pattern") - 1),
                  F.array(F.concat(F.element_at("Pattern", -1), F.array("item")))))
     found = []
-    while not found or not found[-1].isEmpty():
+    while not known.isEmpty():
         grown = starts.join(steps, ["at", "newest"])
-        frequent = (grown.groupBy("id", "later", "item")
-                    .agg(F.count("*").alias("Baskets"), F.count_distinct("CustomerId").alias("Customers"))
+        frequent = (grown.groupBy("id", "later", "item").agg(F.count("*").alias("Baskets"))
                     .filter(F.col("Baskets") >= least))
-        new = frequent.join(known, "id").select(
+        new = stored(frequent.join(known, "id").select(
             F.monotonically_increasing_id().alias("new"), "id", "later", "item", longer.alias("Pattern"),
-            "Baskets", "Customers").checkpoint()
-        starts = (grown.join(new.select("new", "id", "later", "item"), ["id", "later", "item"])
-                  .select(F.col("new").alias("id"), F.col("to").alias("at"), "CustomerId",
-                          F.col("item").alias("newest")).checkpoint())
+            "Baskets"), "patterns")
+        starts = stored(grown.join(new.select("new", "id", "later", "item"), ["id", "later", "item"])
+                        .select(F.col("new").alias("id"), F.col("to").alias("at"), "CustomerId",
+                                F.col("item").alias("newest")), "patterns")
         known = new.select(F.col("new").alias("id"), "Pattern")
-        found.append(new.select("Pattern", "Baskets", "Customers"))
+        buyers = starts.groupBy("id").agg(F.count_distinct("CustomerId").alias("Customers"))
+        found.append(new.select(F.col("new").alias("id"), "Pattern", "Baskets").join(buyers, "id").drop("id"))
+    if not found:
+        none = F.lit(0).cast("long")
+        found = [known.select("Pattern", none.alias("Baskets"), none.alias("Customers"))]
     return (reduce(DataFrame.unionByName, found).filter(F.size("Pattern") > 1)
             .select("Pattern", "Baskets", "Customers", (F.col("Baskets") / F.lit(float(n or 1))).alias("Support")))

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import warehouse
 from tillroll.operators import ingest, models, profiling, retention
-from tillroll.operators.reports import (baskets, customers, geography, journeys, products, returns,
-                                        rfm, sales, seasonality, stock)
+from tillroll.operators.reports import (baskets, communities, customers, geography, journeys,
+                                        products, returns, rfm, sales, seasonality, stock)
 from tillroll.plans import accounting, gold, silver
 from tillroll.plans import ingest as ingest_jobs
 from tillroll.streaming import assembly, landing, summary
@@ -211,6 +211,10 @@ def pair_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 # seasonality reports over the ledger
 
 
+def product_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return communities.product_communities(product_pairs(spark, tables_dir))
+
+
 def next_order_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return journeys.next_order_patterns(ledger_of(spark, tables_dir))
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from tillroll.session import run_dir
 from tillroll.sources.schemas import EVENT_COLUMNS, EVENT_SCHEMA
 from tillroll.sources.tables import AVRO
 
@@ -114,3 +115,14 @@ def read_bronze(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
     """Bronze events with their ``year`` partition column."""
     schema = StructType([*EVENT_SCHEMA.fields, StructField("year", IntegerType())])
     return spark.read.schema(schema).format(AVRO if fmt == "avro" else fmt).load(path)
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write a step of a longer job to the shared folder and return it as read back.
+
+    Unlike a checkpoint, the files carry no filters or estimates of the earlier steps, which
+    would make planning slower with every pass of a loop.
+    """
+    path = run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
