@@ -42,3 +42,16 @@ def test_clusters_are_a_fixed_point(spark, small_dir):
         dist = {c: math.dist(vec[code], m) for c, m in cents.items()}
         assert dist[r.Cluster] <= min(dist.values()) + 1e-9
         assert abs(dist[r.Cluster] - r.Distance) < 1e-9
+
+
+def test_many_countries_are_planned_quickly(spark):
+    # Made-up products, each sold in two of 60 countries and returned in a country without a name.
+    rows = [(f"P{k}", f"Country {(k + j * 7) % 60}", "Order", 1 + j * 2) for k in range(60) for j in (0, 1)]
+    rows.append(("P0", None, "Cancellation", -1))
+    led = spark.createDataFrame(rows, "StockCode string, Country string, OrderType string, Quantity int")
+    points, countries = models.country_mix(led)
+    assert len(countries) == 61
+    mixes = {r.StockCode: dict(zip(countries, r.v)) for r in points.collect()}
+    assert len(mixes) == 60
+    assert mixes["P3"]["Country 3"] == 0.25 and mixes["P3"]["Country 10"] == 0.75
+    assert all(abs(sum(mix.values()) - 1) < 1e-12 for mix in mixes.values())

@@ -3,6 +3,10 @@ country mix. Both train with Spark ML on distributed feature tables."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
@@ -10,7 +14,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.reports.common import attach, month_index, order_rows
+from tillroll.operators.reports.common import ORDER, attach, month_index, order_rows
+from tillroll.sources.storage import stored
 
 # Demand lags used as features: the last three months and the same season a
 # year earlier (the month itself and its neighbours).
@@ -94,68 +99,88 @@ def demand_model(ledger: DataFrame, test_year: int = 2025, test_month: int = 9,
                        F.col("Predicted").cast("double").alias("Predicted"))
 
 
-def country_mix(ledger: DataFrame) -> tuple[DataFrame, list[str]]:
+def country_mix(ledger: DataFrame) -> tuple[DataFrame, list[str | None]]:
     """Per product with positive units: its share of units in each header country."""
-    countries = sorted(r[0] for r in ledger.select("Country").distinct().collect())
-    rows = order_rows(ledger)
-    per = rows.groupBy("StockCode", "Country").agg(F.sum("Quantity").alias("u"))
-    wide = per.groupBy("StockCode").pivot("Country", countries).agg(F.first("u")).na.fill(0)
-    total = sum((F.col(f"`{c}`") for c in countries), F.lit(0))
-    wide = wide.withColumn("__total", total).filter(F.col("__total") > 0)
-    vec = F.array(*[(F.col(f"`{c}`") / F.col("__total")).cast("double") for c in countries])
-    return wide.select("StockCode", vec.alias("v")), countries
-
-
-def _sq_dist(v: Column, center: list[float]) -> Column:
-    c = F.array(*[F.lit(float(x)) for x in center])
-    return F.aggregate(F.zip_with(v, c, lambda a, b: (a - b) * (a - b)), F.lit(0.0),
-                       lambda acc, x: acc + x)
-
-
-def _assign(points: DataFrame, centers: list[list[float]]) -> DataFrame:
-    d = [_sq_dist(F.col("v"), c) for c in centers]
-    best = F.least(*d) if len(d) > 1 else d[0]
-    cluster = F.lit(None).cast("int")
-    for i in reversed(range(len(d))):
-        cluster = F.when(d[i] == best, F.lit(i)).otherwise(cluster)
-    return points.select("StockCode", "v", cluster.alias("Cluster"), F.sqrt(best).alias("Distance"))
-
-
-def _means(assigned: DataFrame, dims: int) -> dict[int, list[float]]:
-    aggs = [F.avg(F.col("v")[i]).alias(f"c{i}") for i in range(dims)]
-    rows = assigned.groupBy("Cluster").agg(*aggs).collect()
-    return {r["Cluster"]: [r[f"c{i}"] for i in range(dims)] for r in rows}
+    per = stored(ledger.groupBy("StockCode", "Country").agg(
+        F.coalesce(F.sum(F.when(F.col("OrderType") == ORDER, F.col("Quantity"))), F.lit(0)).alias("u")), "country-mix")
+    found = [r[0] for r in per.select("Country").distinct().collect()]
+    countries = sorted(found, key=lambda c: (c is not None, c))
+    # Shares are looked up in one map per product: with a column for each country, planning
+    # would take time and memory that explode with their number. Map keys are never null.
+    name = F.coalesce(F.concat(F.lit("="), "Country"), F.lit(""))
+    rows = per.groupBy("StockCode").agg(F.sum("u").alias("total"), F.map_from_entries(
+        F.collect_list(F.struct(name, "u"))).alias("units")).filter(F.col("total") > 0)
+    keys = F.array(*[F.lit("" if c is None else f"={c}") for c in countries])
+    vec = F.transform(keys, lambda c: F.coalesce(F.col("units")[c], F.lit(0)) / F.col("total"))
+    return rows.select("StockCode", vec.alias("v")), countries
+
+
+def _nearest(mixes: pa.Array, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Points as a matrix, the nearest centroid of each (ties to the first) and its squared distance."""
+    points = mixes.flatten().to_numpy().reshape(-1, centers.shape[1])
+    squares = np.stack([((points - center) ** 2).sum(axis=1) for center in centers], axis=1)
+    nearest = squares.argmin(axis=1)
+    return points, nearest, squares[np.arange(len(points)), nearest]
+
+
+def _refinement(points: DataFrame, before: np.ndarray, centers: np.ndarray):
+    """Assign all points to ``centers``.
+
+    Returns the size and the sum of each cluster, how many points had another centroid
+    ``before``, and the point farthest from its centroid with its squared distance.
+    """
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sizes, sums, moved, far = np.zeros(len(centers), np.int64), np.zeros(centers.shape), 0, None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            mixes, nearest, square = _nearest(batch.column(1), centers)
+            sizes += np.bincount(nearest, minlength=len(centers))
+            np.add.at(sums, nearest, mixes)
+            moved += int((nearest != _nearest(batch.column(1), before)[1]).sum())
+            at = int(square.argmax())
+            if far is None or square[at] > far[0]:
+                far = float(square[at]), mixes[at].tolist()
+        if far:
+            yield pa.RecordBatch.from_pylist([{"sizes": sizes.tolist(), "sums": sums.ravel().tolist(),
+                                               "moved": moved, "square": far[0], "far": far[1]}])
+
+    parts = points.select("StockCode", "v").mapInArrow(
+        summed, "sizes array<bigint>, sums array<double>, moved bigint, square double, far array<double>").collect()
+    farthest = max(parts, key=lambda r: (r.square, r.far))
+    return (np.sum([r.sizes for r in parts], axis=0),
+            np.sum([r.sums for r in parts], axis=0).reshape(centers.shape),
+            sum(r.moved for r in parts), np.array(farthest.far), farthest.square)
 
 
 def product_geo_clusters(ledger: DataFrame, k: int = CLUSTERS, seed: int = 7) -> DataFrame:
     """k-means clusters of products by country mix, refined to a fixed point.
 
-    Spark ML's k-means|| gives the start; Lloyd steps then alternate
-    assignment (distances as JVM expressions against k broadcast centroids)
-    and centroid means until no product changes cluster, so every product's
-    centroid is a nearest one. An emptied cluster is re-seeded with the
-    product farthest from its centroid.
+    Spark ML's k-means|| gives the start; Lloyd steps then alternate assignment and
+    centroid means until no product changes cluster, so every product's centroid is a
+    nearest one. A step is one pass over the products that returns only sums per cluster.
+    An emptied cluster is re-seeded with the product farthest from its centroid.
     """
-    points, countries = country_mix(ledger)
-    points = points.checkpoint()
-    dims = len(countries)
+    points = stored(country_mix(ledger)[0], "country-mix")
     model = KMeans(k=k, seed=seed, featuresCol="features", maxIter=50).fit(
         points.select(array_to_vector("v").alias("features")))
-    centers = [list(map(float, c)) for c in model.clusterCenters()]
-    assigned = _assign(points, centers).checkpoint()
-    for _ in range(MAX_REFINEMENTS):
-        means = _means(assigned, dims)
-        missing = [i for i in range(len(centers)) if i not in means]
-        for i in missing:
-            far = assigned.orderBy(F.col("Distance").desc(), "StockCode").first()
-            means[i] = list(far["v"])
-        new_centers = [means[i] for i in range(len(centers))]
-        nxt = _assign(points, new_centers).checkpoint()
-        moved = (nxt.join(assigned.select("StockCode", F.col("Cluster").alias("old")), "StockCode")
-                 .filter(F.col("Cluster") != F.col("old")).limit(1).count())
-        assigned, centers = nxt, new_centers
-        if not moved and not missing:
+    before = centers = np.array(model.clusterCenters(), float)
+    for step in range(MAX_REFINEMENTS):
+        sizes, sums, moved, far, square = _refinement(points, before, centers)
+        empty = np.flatnonzero(sizes == 0)
+        if step and not moved and not len(empty):
             break
+        before, centers = centers, np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], centers)
+        if len(empty) and square > 0:
+            centers[empty[0]] = far
     else:
         raise RuntimeError(f"clusters still change after {MAX_REFINEMENTS} refinements")
-    return assigned.select("StockCode", F.col("Cluster").cast("int"), "Distance")
+
+    def assigned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, nearest, square = _nearest(batch.column(1), centers)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(nearest, pa.int32()), pa.array(np.sqrt(square))],
+                ["StockCode", "Cluster", "Distance"])
+
+    return points.select("StockCode", "v").mapInArrow(assigned, "StockCode string, Cluster int, Distance double")
