@@ -83,3 +83,10 @@ def test_summary_rewrites_only_touched_groups(spark, small_dir):
     assert len(changed) == 1 and next(iter(changed)).endswith(group)
     expected = sales.sales_summary(warehouse.ledger_from_events(events.unionByName(late)))
     assert _same(result, expected)
+
+
+def test_busy_topic_partition_is_staged_in_many_files(spark, small_dir, tmp_path):
+    records = _records(spark, small_dir).withColumn("partition", F.lit(0))
+    staged = spark.read.parquet(landing.stage_records(records, f"{tmp_path}/topic"))
+    sizes = [r["count"] for r in staged.groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == records.count() and max(sizes) < sum(sizes) / 4

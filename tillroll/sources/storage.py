@@ -117,6 +117,15 @@ def read_bronze(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
     return spark.read.schema(schema).format(AVRO if fmt == "avro" else fmt).load(path)
 
 
+def files_per_batch(spark: SparkSession, batches: int = 8) -> int:
+    """Files of one micro-batch when a table is replayed in about ``batches`` of them.
+
+    There are as many files as shuffle partitions, so a task never writes or reads more than
+    that share of the table.
+    """
+    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // batches)
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write a step of a longer job to the shared folder and return it as read back.
 

@@ -17,33 +17,33 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.sources import messages as msg
 from tillroll.sources.schemas import EVENT_COLUMNS, MESSAGE_SCHEMA
-from tillroll.sources.storage import BRONZE_RECORDS_PER_FILE, read_bronze
+from tillroll.sources.storage import BRONZE_RECORDS_PER_FILE, files_per_batch, read_bronze
 
 
-def stage_records(records: DataFrame, folder: str, files: int = 8) -> str:
+def stage_records(records: DataFrame, folder: str, batches: int = 8) -> str:
     """Replay captured topic records as files for a file stream source.
 
-    Records keep their offset order within each topic partition; each file
-    becomes one micro-batch when read with ``maxFilesPerTrigger=1``.
+    Each file holds a range of offsets in order, so a busy topic partition is spread over
+    many files. ``files_per_batch`` of them make one of about ``batches`` micro-batches.
     """
-    (records.repartition(files, "partition").sortWithinPartitions("partition", "offset")
+    files = batches * files_per_batch(records.sparkSession, batches)
+    (records.repartitionByRange(files, "partition", "offset").sortWithinPartitions("partition", "offset")
      .write.mode("overwrite").parquet(folder))
     return folder
 
 
-def record_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    return (spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+def record_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return (spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", files_per_batch(spark))
             .parquet(folder))
 
 
-def start_landing(spark: SparkSession, source: str, root: str, available_now: bool = True,
-                  files_per_batch: int = 1) -> list[StreamingQuery]:
+def start_landing(spark: SparkSession, source: str, root: str, available_now: bool = True) -> list[StreamingQuery]:
     """Start the bronze and quarantine queries over ``source`` into ``root``.
 
     Retries are removed exactly: the checkpointed state keeps every key with a digest
     of its value.
     """
-    parsed = msg.parse_messages(record_stream(spark, source, files_per_batch))
+    parsed = msg.parse_messages(record_stream(spark, source))
     good = msg.distinct_records(parsed.filter(F.col("Reason").isNull()))
     events = msg.decoded_events(good.withColumn("Reason", F.lit(None).cast("string")))
     events = events.select(*EVENT_COLUMNS).withColumn("year", F.year("InvoiceDate").cast("int"))
