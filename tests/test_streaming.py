@@ -90,3 +90,14 @@ def test_busy_topic_partition_is_staged_in_many_files(spark, small_dir, tmp_path
     staged = spark.read.parquet(landing.stage_records(records, f"{tmp_path}/topic"))
     sizes = [r["count"] for r in staged.groupBy(F.input_file_name()).count().collect()]
     assert sum(sizes) == records.count() and max(sizes) < sum(sizes) / 4
+
+
+def test_lines_are_staged_by_shuffle_partitions(spark, small_dir, tmp_path):
+    valid = ingest.validate_lines(catalog.lines(spark, small_dir))
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "24")
+    try:
+        assembly.stage_lines(valid, f"{tmp_path}/lines")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert len(glob.glob(f"{tmp_path}/lines/*.parquet")) == 24

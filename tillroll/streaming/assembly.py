@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.ingest import assemble_invoices
 from tillroll.sources.schemas import LINE_SCHEMA
+from tillroll.sources.storage import files_per_batch
 
 LINE_COLUMNS = LINE_SCHEMA.fieldNames()
 
@@ -25,7 +26,8 @@ def stream_assemble_invoices(spark: SparkSession, source: str, root: str) -> Dat
     def store(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{root}/landed/batch={batch_id}")
 
-    stream = spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source)
+    stream = (spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch(spark))
+              .parquet(source))
     query = (stream.writeStream.foreachBatch(store).option("checkpointLocation", f"{root}/_chk")
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -38,6 +40,7 @@ def stream_assemble_invoices(spark: SparkSession, source: str, root: str) -> Dat
 
 
 def stage_lines(lines: DataFrame, folder: str, slices: int = 8) -> str:
-    """Write typed lines as files for a file stream, in no particular order."""
-    lines.select(*LINE_COLUMNS).repartition(slices).write.parquet(folder)
+    """Write typed lines as files for about ``slices`` micro-batches, in no particular order."""
+    files = slices * files_per_batch(lines.sparkSession, slices)
+    lines.select(*LINE_COLUMNS).repartition(files).write.parquet(folder)
     return folder
