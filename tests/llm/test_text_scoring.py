@@ -16,6 +16,7 @@ from tillroll.llm import token_files
 from tillroll.llm.compression import quality_rules
 from tillroll.llm.language import fit_languages, identify_language
 from tillroll.llm.mixing import mix_sources, target_words
+from tillroll.llm.ngram_model import fit_ngrams, with_word_sums
 from tillroll.llm.secrets import find_secrets
 
 
@@ -115,3 +116,17 @@ def test_languages_of_unseen_texts(documents, odd_rows):
 def test_unlabelled_texts_pass_the_language_stage(spark, documents, odd_rows):
     kept = keep_known_languages(spark, documents([*odd_rows, (8, "12 + 3 = 15")]), "")
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 4, 5, 5, 6, 7]
+
+
+def test_model_too_large_for_a_task_scores_alike(spark, documents, odd_rows):
+    rows = [(k % 2, prose(k, 60, "aeioulnrst" if k % 2 else "oukzwyjpgb")) for k in range(40)]
+    known = spark.createDataFrame(rows, "cls int, text string")
+    docs = documents([*odd_rows, (8, prose(3, 50)), (9, "oukz 12a Oukz zwyj")])
+    value = lambda scores, digits: np.where(digits, 0, scores[1] - scores[0])
+    held, joined = (
+        {(r.doc_id, r.text): r.found for r in
+         with_word_sums(docs, "text", "found", fit_ngrams(known, (0, 1), 2, most), value).collect()}
+        for most in (10**6, 10))
+    assert held.keys() == joined.keys() and held[9, "oukz 12a Oukz zwyj"].total < -1
+    for key, found in held.items():
+        assert tuple(joined[key]) == pytest.approx(tuple(found), rel=1e-9)

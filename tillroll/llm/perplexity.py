@@ -7,13 +7,11 @@ of the perplexities of its trusted texts, plus a margin.
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.ngram_model import NgramModel, fit_ngrams
-from tillroll.llm.text import distinct_words, stored, text_bytes
+from tillroll.llm.ngram_model import fit_ngrams, with_word_sums
+from tillroll.llm.text import stored
 from tillroll.sources.tables import read_table
 
 QUANTILE, MARGIN = 0.99, 1.1
@@ -21,28 +19,6 @@ QUANTILE, MARGIN = 0.99, 1.1
 FEW_WORDS = 0.7
 
 
-def perplexity(ngrams: NgramModel):
-    """Column function: words of a whole text and its perplexity per byte; null without words."""
-    @F.arrow_udf("struct<n:bigint,perplexity:double>")
-    def measure(column: pa.Array) -> pa.Array:
-        parts, words = [], []
-        for at in range(0, len(column), 2000):
-            flat, place, number, sizes = distinct_words(text_bytes(column.slice(at, 2000)))
-            words.append(sizes)
-            of = np.repeat(np.arange(len(sizes)), sizes)
-            length = np.diff(np.flatnonzero(place == 0), append=len(flat))
-            total = np.bincount(of, ngrams.word_scores(0, flat, place)[number], len(sizes))
-            parts.append(np.exp(-total / np.maximum(np.bincount(of, length[number], len(sizes)), 1)))
-            parts[-1][sizes == 0] = np.nan
-        found = np.concatenate(parts) if parts else np.empty(0)
-        counts = np.concatenate(words) if words else np.empty(0, np.int64)
-        return pa.StructArray.from_arrays([pa.array(counts, pa.int64()),
-                                           pa.array(found, mask=np.isnan(found))],
-                                          ["n", "perplexity"])
-
-    return measure
-
-
 def judge_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id",
                   text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """Keep documents whose perplexity is usual for trusted text of their language.
@@ -56,8 +32,10 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id",
                        F.col(lang_col).cast("string").alias("lang"))
     known = trusted.select(F.col(id_col).alias("doc")).distinct()
     model = fit_ngrams(rows.join(known, "doc", "left_semi").select(F.lit(0).alias("cls"), "text"))
-    found = stored(rows.select("doc", "lang", perplexity(model)("text").alias("found"))
-                   .select("doc", "lang", "found.*"), "perplexity")
+    # Per byte; null without words.
+    each = F.when(F.col("found.n") > 0, F.exp(-F.col("found.total") / F.col("found.size")))
+    found = stored(with_word_sums(rows, "text", "found", model, lambda scores, digits: scores[0])
+                   .select("doc", "lang", "found.n", each.alias("perplexity")), "perplexity")
     usual = found.join(known, "doc", "left_semi").filter("perplexity IS NOT NULL")
     high = (F.percentile_approx("perplexity", QUANTILE, 10_000) * MARGIN).alias("most")
     overall = usual.agg(high).first()["most"]
