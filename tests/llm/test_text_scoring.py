@@ -18,6 +18,7 @@ from tillroll.llm.language import fit_languages, identify_language
 from tillroll.llm.mixing import mix_sources, target_words
 from tillroll.llm.ngram_model import fit_ngrams, with_word_sums
 from tillroll.llm.secrets import find_secrets
+from tillroll.llm.toxicity import SHARED_ORDERS, with_evidence
 
 
 def test_code_lengths_are_capped_and_complete():
@@ -130,3 +131,15 @@ def test_model_too_large_for_a_task_scores_alike(spark, documents, odd_rows):
     assert held.keys() == joined.keys() and held[9, "oukz 12a Oukz zwyj"].total < -1
     for key, found in held.items():
         assert tuple(joined[key]) == pytest.approx(tuple(found), rel=1e-9)
+
+
+def test_toxicity_evidence_is_the_same_from_a_large_model(spark, documents, odd_rows):
+    rows = [(k % 2, prose(k, 60, "aeioulnrst" if k % 2 else "oukzwyjpgb")) for k in range(40)]
+    known = spark.createDataFrame(rows, "cls int, text string")
+    docs = documents([*odd_rows, (8, prose(3, 50))])
+    held, joined = (
+        {(r.doc_id, r.text): r.x for r in
+         with_evidence(docs, "text", "x", fit_ngrams(known, (0, 1), SHARED_ORDERS, most)).collect()}
+        for most in (10**6, 10))
+    assert held[1, None] == 0 and held[8, prose(3, 50)] > 50
+    assert joined == pytest.approx(held, rel=1e-6)

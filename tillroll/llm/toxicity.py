@@ -13,13 +13,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.language import held_out
-from tillroll.llm.ngram_model import NgramModel, fit_ngrams
-from tillroll.llm.text import distinct_words, text_bytes
+from tillroll.llm.ngram_model import NgramModel, fit_ngrams, with_word_sums
 from tillroll.sources.tables import read_table
 
 SHARED_ORDERS = 2
@@ -36,23 +34,13 @@ class ToxicityModel:
     shift: float
 
 
-def evidence(ngrams: NgramModel):
-    """Column function: evidence for toxicity per hundred words; 0 without words."""
-    @F.arrow_udf("double")
-    def measure(column: pa.Array) -> pa.Array:
-        out = np.zeros(len(column))
-        for at in range(0, len(column), 2000):
-            flat, place, number, sizes = distinct_words(text_bytes(column.slice(at, 2000)))
-            each = ngrams.word_scores(1, flat, place) - ngrams.word_scores(0, flat, place)
-            digits = np.add.reduceat((flat >= 48) & (flat < 58), np.flatnonzero(place == 0),
-                                     dtype=int) if len(flat) else np.zeros(0)
-            each = np.where(digits > 0, 0, np.clip(each - CHANCE, 0, MOST))
-            of = np.repeat(np.arange(len(sizes)), sizes)
-            out[at:at + len(sizes)] = (100 * np.bincount(of, each[number], len(sizes))
-                                       / np.maximum(sizes, 1))
-        return pa.array(out)
+def with_evidence(docs: DataFrame, text_col: str, name: str, ngrams: NgramModel) -> DataFrame:
+    """Add ``name``, the evidence for toxicity per hundred words; 0 without words."""
+    def value(scores: list[np.ndarray], digits: np.ndarray) -> np.ndarray:
+        return np.where(digits, 0, np.clip(scores[1] - scores[0] - CHANCE, 0, MOST))
 
-    return measure
+    found = with_word_sums(docs, text_col, name, ngrams, value)
+    return found.withColumn(name, 100 * F.col(name)["total"] / F.greatest(F.col(name)["n"], F.lit(1)))
 
 
 def fit_toxicity(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -66,8 +54,8 @@ def fit_toxicity(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "t
         return ToxicityModel(None, 0.0, 4.0 if 1 in shares else -4.0)
     ngrams = fit_ngrams(rows.filter("NOT aside"), (0, 1), SHARED_ORDERS)
     # Ratios are rounded, so the table that reaches the driver stays small.
-    seen = (rows.filter("aside").select("cls", F.round(evidence(ngrams)("text"), 3)
-                                        .alias("x")).groupBy("cls", "x").count().toPandas())
+    seen = (with_evidence(rows.filter("aside"), "text", "x", ngrams)
+            .groupBy("cls", F.round("x", 3).alias("x")).count().toPandas())
     slope, shift = _logistic(seen["x"].to_numpy(float), seen["cls"].to_numpy(float),
                              seen["count"].to_numpy(float))
     return ToxicityModel(ngrams, slope, shift)
@@ -89,10 +77,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
 
     A null or empty text gets the score of a text without evidence for either side.
     """
-    found = evidence(model.ngrams)(F.col(text_col)) if model.ngrams else F.lit(0.0)
-    score = 1 / (1 + F.exp(-(found * model.slope + model.shift)))
-    return docs.withColumn("score", score).withColumn("predicted",
-                                                      (F.col("score") >= 0.5).cast("int"))
+    found = (with_evidence(docs, text_col, "score", model.ngrams) if model.ngrams
+             else docs.withColumn("score", F.lit(0.0)))
+    score = 1 / (1 + F.exp(-(F.col("score") * model.slope + model.shift)))
+    return found.withColumn("score", score).withColumn("predicted",
+                                                       (F.col("score") >= 0.5).cast("int"))
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
