@@ -12,6 +12,7 @@ from tillroll.operators.reports import sales
 from tillroll.plans import catalog
 from tillroll.plans import ingest as ingest_jobs
 from tillroll.session import run_dir
+from tillroll.sources.schemas import EVENT_COLUMNS
 from tillroll.streaming import assembly, landing, summary
 
 
@@ -85,6 +86,16 @@ def test_summary_rewrites_only_touched_groups(spark, small_dir):
     assert _same(result, expected)
 
 
+def test_summary_keeps_no_items_of_earlier_batches(spark, odd_dir):
+    events = catalog.events(spark, odd_dir)
+    root = run_dir(spark, "test-stream-store")
+    summary.stream_sales_summary(spark, summary.stage_events(events, f"{root}/events", files=2), root)
+    kept = spark.read.parquet(f"{root}/store")
+    assert "array" not in kept.schema.simpleString()
+    orders = events.filter(F.col("InvoiceNo").rlike("^[0-9]")).select(*EVENT_COLUMNS)
+    assert kept.select("Digest").distinct().count() == orders.distinct().count()
+
+
 def test_busy_topic_partition_is_staged_in_many_files(spark, small_dir, tmp_path):
     records = _records(spark, small_dir).withColumn("partition", F.lit(0))
     staged = spark.read.parquet(landing.stage_records(records, f"{tmp_path}/topic"))

@@ -20,7 +20,7 @@ from tillroll.operators.reports.common import (day_spine, invoice_totals, levels
 
 def sales_summary(ledger: DataFrame) -> DataFrame:
     """Monthly sales per country: revenue, orders, average order value, customers."""
-    return _monthly_summary(invoice_totals(order_rows(ledger)))
+    return monthly_summary(invoice_totals(order_rows(ledger)))
 
 
 def sales_summary_from_star(star: dict[str, DataFrame]) -> DataFrame:
@@ -37,10 +37,11 @@ def sales_summary_from_star(star: dict[str, DataFrame]) -> DataFrame:
         F.sum(F.col("Quantity").cast("decimal(10,0)") * F.col("UnitPrice")).alias("Value"))
     inv = star["fact_order"].join(per_order, "DimOrderKey").select(
         "InvoiceNo", "InvoiceDate", "Country", "CustomerId", "Value")
-    return _monthly_summary(inv)
+    return monthly_summary(inv)
 
 
-def _monthly_summary(inv: DataFrame) -> DataFrame:
+def monthly_summary(inv: DataFrame) -> DataFrame:
+    """The monthly summary from one row per order with its header and ``Value``."""
     g = (inv.groupBy("Country", F.year("InvoiceDate").alias("Year"),
                      F.month("InvoiceDate").alias("Month"))
          .agg(F.sum("Value").alias("rev"), F.count(F.lit(1)).alias("orders"),
