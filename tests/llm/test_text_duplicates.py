@@ -7,6 +7,7 @@ import random
 import numpy as np
 from conftest import prose
 
+from tillroll.llm import passages
 from tillroll.llm.components import connected_components
 from tillroll.llm.decontamination import find_leaks
 from tillroll.llm.near_duplicates import least_matches, near_duplicates
@@ -111,6 +112,34 @@ def test_passage_held_twice_far_apart(documents):
     assert sorted((r.doc_id, r.start_word) for r in found) == [(1, 0), (2, 80), (2, 440)]
 
 
+def partial_holders(passage: list[str], first: int, count: int) -> list[tuple[int, str]]:
+    """Documents that hold only the first or last 44 words of a passage."""
+    return [(first + k, f"{prose(3000 + first + k, 60)} {' '.join(passage[:44] if k % 2 else passage[-44:])} "
+                        f"{prose(4000 + first + k, 60)}") for k in range(count)]
+
+
+def test_passages_behind_documents_with_parts_of_them(documents):
+    rows, expected = [], {}
+    for k in range(8):
+        passage = prose(900 + k, 52).split()
+        changed = [*passage[:26], "replaced", *passage[27:]] if k % 2 else passage
+        rows += partial_holders(passage, 100 * k, 12)
+        for at, words in ((50, passage), (51, changed)):
+            rows.append((100 * k + at, f"{prose(5000 + 100 * k + at, 70)} {' '.join(words)} {prose(k + 6000 + at, 9)}"))
+            expected[100 * k + at] = (70, 52)
+    found = {r.doc_id: (r.start_word, r.n_words) for r in repeated_passages(documents(rows)).collect()}
+    assert found == expected
+
+
+def test_passage_behind_very_many_parts_of_it(documents, monkeypatch):
+    monkeypatch.setattr(passages, "MOST_PLACES", 20)
+    passage = prose(950, 52).split()
+    rows = partial_holders(passage, 0, 40) + [
+        (k, f"{prose(k + 7000, 70)} {' '.join(passage)} {prose(k + 7100, 9)}") for k in (50, 51)]
+    found = {r.doc_id: (r.start_word, r.n_words) for r in repeated_passages(documents(rows)).collect()}
+    assert found == {50: (70, 52), 51: (70, 52)}
+
+
 def test_leaks_with_replaced_words(spark, documents, odd_rows):
     items = [("a", prose(700, 40)), ("b", prose(701, 6)), ("c", None), (None, prose(702, 30)),
              ("d", prose(703, 30))]
