@@ -81,6 +81,12 @@ def test_compact_windows_cover_each_subsequence_once():
             assert [r for a, r, c in found if a <= start <= r <= end <= c] == [root]
 
 
+def test_anchors_list_every_stretch_of_repeated_words():
+    seeds = np.tile(np.random.default_rng(4).integers(0, 2**60, 30, dtype=np.uint64), 6)[:170]
+    every = passages.whole_stretches(seeds, np.arange(len(seeds)))
+    assert every.tolist() == list(range(len(seeds) - passages.ANCHORED + 1))
+
+
 def test_passages_shared_by_documents(documents, odd_rows):
     passage, other = prose(500, 60), prose(501, 60)
     rows = [r for r in odd_rows if r[0] != 5] + [
