@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 from conftest import prose
@@ -146,6 +147,21 @@ def test_passage_behind_very_many_parts_of_it(documents, monkeypatch):
     assert found == {50: (70, 52), 51: (70, 52)}
 
 
+def test_hidden_pairs_and_their_comparison_share_one_shuffle_of_the_texts(spark, documents):
+    texts = documents([(n, prose(n, 60)) for n in range(4)]).selectExpr("doc_id AS doc", "text")
+    places = texts.selectExpr("1L AS key", "doc", "0 AS at", "true AS new", "4L AS n")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        plan = passages._compare(passages._hidden_pairs(places, texts), texts)._jdf.queryExecution().executedPlan()
+        assert re.search(r"ReusedExchange \[doc#\d+L, text#\d+\]", plan.toString())
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_leaks_with_replaced_words(spark, documents, odd_rows):
     items = [("a", prose(700, 40)), ("b", prose(701, 6)), ("c", None), (None, prose(702, 30)),
              ("d", prose(703, 30))]
